@@ -9,6 +9,8 @@ through an explicit pattern check and ``try_cast``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,6 +113,14 @@ def label_of_grade(grade: Column) -> Column:
     return (grade - F.lit(LABEL_OFFSET)).cast("double")
 
 
+def parse_model_type(arg: str | None) -> int | None:
+    """The same rule as :func:`valid_model_type`, for one argument string."""
+    if arg is None or re.fullmatch(r"[+-]?[0-9]+", arg) is None:
+        return None
+    value = int(arg)
+    return value if -(2**31) <= value < 2**31 else None
+
+
 def valid_model_type(arg: Column) -> Column:
     """The model-type argument as an int, or null unless it is a base-10
     integer with optional sign, no spaces, inside the 32-bit range."""

@@ -68,10 +68,17 @@ def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_id"), "file_id", "left_semi")
 
 
+def lines_for_files(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
+    """Distinct lines of the given files; the file filter runs before the
+    dedup shuffle so only the selected files' lines are shuffled."""
+    raw = read_table(spark, tables_dir, SAMPLE_LINES)
+    return distinct_lines(lines_of_files(raw, files))
+
+
 def lines_for_path(spark: SparkSession, tables_dir: str, requested: str) -> DataFrame:
     """Distinct lines of the delivered files one path argument names."""
     files = files_for_path(delivered_files(spark, tables_dir), requested)
-    return lines_of_files(landed_lines(spark, tables_dir), files)
+    return lines_for_files(spark, tables_dir, files)
 
 
 def lines_from_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -386,7 +386,7 @@ def score_first_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, JOB_REQUESTS)
     candidates = (
         requests.where((F.col("kind") == "score") & (F.size("argv") >= 3))
-        .where(F.element_at("argv", 2) == argv[2])
+        .where(F.try_element_at(F.col("argv"), F.lit(2)) == argv[2])
         .orderBy("submitted_at", "request_id")
         .collect()
     )

@@ -207,7 +207,7 @@ def accuracy_by_file(
     distinct = _without_replays(chosen, "line_id", "received_at", replay_window).withColumn(
         "value", strip_line_break(F.col("value"))
     )
-    parsed = ingest.parse_columns(distinct, width)
+    parsed = ingest.classify_lines(distinct, width)
     good = F.col("reason").isNull()
     scored = parsed.withColumn("prediction", F.when(good, model.prediction(F.col("x"))))
     totals = scored.groupBy("file_id").agg(

@@ -151,18 +151,27 @@ def quarantine_bad_lines(
 
 
 def count_samples(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Kept lines per delivered file (0 for files without any)."""
-    counts = kept_lines(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    """Kept lines per delivered file (0 for files without any).
+
+    ``lines`` may hold replayed copies: only ``(file_id, line_id)`` of kept
+    lines is deduplicated before counting.
+    """
+    counts = (
+        kept_lines(lines).select("file_id", "line_id").distinct()
+        .groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    )
     return files.select("file_id", "path").join(counts, "file_id", "left").select(
         "file_id", "path", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
 
 
 def check_row_width(lines: DataFrame, expected_fields: int = DEFAULT_WIDTH + 1) -> DataFrame:
-    """Files whose kept, non-empty lines differ in their number of fields."""
+    """Field-count range per file over kept, non-empty lines (replays once)."""
     per_file = (
         with_fields(lines)
         .where(F.col("n_fields") >= 1)
+        .select("file_id", "line_id", "n_fields")
+        .distinct()
         .groupBy("file_id")
         .agg(
             F.min("n_fields").alias("min_fields"),
@@ -184,15 +193,18 @@ def check_row_width(lines: DataFrame, expected_fields: int = DEFAULT_WIDTH + 1)
 def preview_records(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` kept lines with the smallest ``line_no`` of each file, parsed.
 
-    ``row_number() <= n`` is planned as a partial per-task group limit before
-    the shuffle, so even the largest file sends only ``n`` rows per task.
+    ``lines`` may hold replayed copies.  ``dense_rank() <= n`` keeps both
+    copies of a line (they rank equal) and is planned as a partial per-task
+    group limit before the shuffle, so even the largest file sends at most
+    ``n`` ranks per task; the few survivors are then deduplicated.
     """
     order = Window.partitionBy("file_id").orderBy("line_no", "line_id")
     firsts = (
         kept_lines(lines)
-        .withColumn("_rank", F.row_number().over(order))
+        .withColumn("_rank", F.dense_rank().over(order))
         .where(F.col("_rank") <= n)
         .drop("_rank")
+        .dropDuplicates(["line_id"])
     )
     return classify_lines(firsts).select("file_id", "line_no", "value", "label", "x")
 
@@ -205,18 +217,22 @@ def ingest_audit_by_file(
 ) -> DataFrame:
     """Per file: every line accounted for as dropped, parsed or bad.
 
+    ``lines`` may hold replayed copies; each line is classified on the map
+    side and only its id, file, arrival time and status are deduplicated.
+
     ``late`` counts lines received more than ``late_after`` after the file's
     ``delivered_at``; ``matches`` compares parsed records with the sender's
     declared row count.
     """
-    status = parse_columns(lines.select("file_id", "received_at", "value"), width).select(
+    status = parse_columns(lines.select("line_id", "file_id", "received_at", "value"), width).select(
+        "line_id",
         "file_id",
         "received_at",
         F.when(has_header_marker(F.col("value")), "dropped")
         .when(F.col("reason").isNull(), "parsed")
         .otherwise("bad")
         .alias("status"),
-    )
+    ).distinct()
     catalogue = files.select("file_id", "lab", "role", "delivered_at", "declared_rows")
     per_file = (
         status.join(catalogue.select("file_id", "delivered_at"), "file_id", "left")

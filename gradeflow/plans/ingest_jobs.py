@@ -61,16 +61,16 @@ def quarantine_bad_lines(
 
 def count_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.count_samples(
-        landing.landed_lines(spark, tables_dir), landing.delivered_files(spark, tables_dir)
+        landing.raw_lines(spark, tables_dir), landing.delivered_files(spark, tables_dir)
     )
 
 
 def check_row_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.check_row_width(landing.landed_lines(spark, tables_dir))
+    return ingest.check_row_width(landing.raw_lines(spark, tables_dir))
 
 
 def preview_records(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return ingest.preview_records(landing.landed_lines(spark, tables_dir), n)
+    return ingest.preview_records(landing.raw_lines(spark, tables_dir), n)
 
 
 def ingest_audit_by_file(
@@ -79,7 +79,7 @@ def ingest_audit_by_file(
     """Per-file line accounting, written as a table at ``out``."""
     out = out or new_run_dir(spark, "ingest-audit")
     audit = ingest.ingest_audit_by_file(
-        landing.landed_lines(spark, tables_dir), landing.delivered_files(spark, tables_dir), width
+        landing.raw_lines(spark, tables_dir), landing.delivered_files(spark, tables_dir), width
     )
     audit.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -43,6 +43,8 @@ from gradeflow.sources.landing import (
     delivered_files,
     files_for_path,
     lines_for_files,
+    lines_of_files,
+    raw_lines,
 )
 from gradeflow.sources.tables import JOB_REQUESTS, SAMPLE_FILES, SAMPLE_LINES, read_table, table_path
 
@@ -290,14 +292,18 @@ def accuracy_by_file(
     finally:
         train.unpersist()
     files = delivered_files(spark, tables_dir).where(F.col("role") == role).select("file_id", "lab")
-    lines = lines_for_files(spark, tables_dir, files)
-    classified = ingest.classify_lines(lines, width)
-    scored = nb.transform(classified, "x", "prediction")
+    lines = lines_of_files(raw_lines(spark, tables_dir), files)
+    scored = nb.transform(ingest.classify_lines(lines, width), "x", "prediction")
     good = F.col("reason").isNull()
-    per_file = scored.groupBy("file_id").agg(
-        F.count_if(~good).alias("bad_lines"),
-        F.count_if(good).alias("records"),
-        F.count_if(good & (F.col("prediction") == F.col("label"))).alias("hits"),
+    # Copies of a line are identical: deduplicate only its id and outcome.
+    per_line = scored.select(
+        "file_id", "line_id", good.alias("good"),
+        (good & (F.col("prediction") == F.col("label"))).alias("hit"),
+    ).distinct()
+    per_file = per_line.groupBy("file_id").agg(
+        F.count_if(~F.col("good")).alias("bad_lines"),
+        F.count_if("good").alias("records"),
+        F.count_if("hit").alias("hits"),
     )
     joined = files.join(per_file, "file_id", "left")
     bad = F.coalesce(F.col("bad_lines"), F.lit(0)) > 0

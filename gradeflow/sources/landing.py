@@ -37,6 +37,19 @@ def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_lines(read_table(spark, tables_dir, SAMPLE_LINES))
 
 
+def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All delivered lines, replayed copies included, trailing CR removed.
+
+    Per-file reports start from these: they derive small per-line columns on
+    the map side and deduplicate only those (copies are identical, so any
+    column derived from a line is equal across its copies), which shuffles a
+    few bytes per line instead of the line text.
+    """
+    return read_table(spark, tables_dir, SAMPLE_LINES).withColumn(
+        "value", strip_line_break(F.col("value"))
+    )
+
+
 def delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SAMPLE_FILES)
 

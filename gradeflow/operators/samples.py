@@ -28,13 +28,20 @@ HOLDOUT = "holdout"
 HOLDOUT_MODULUS = 5
 
 
-def latest_samples(samples: DataFrame) -> DataFrame:
+EXAMPLE_COLUMNS = ("sample_id", "revision", "x", "grade")
+
+
+def latest_samples(samples: DataFrame, columns: tuple[str, ...] = SAMPLE_COLUMNS) -> DataFrame:
     """One row per ``sample_id``: the row with the highest revision.
 
     Rows equal in ``(sample_id, revision)`` are equal in every column, so
-    replays collapse; arrival order does not matter.
+    replays collapse; arrival order does not matter.  Only ``columns`` are
+    carried through the aggregate (column pruning does not reach through
+    it), so a job that needs four columns reads four.
     """
-    cols = [c for c in SAMPLE_COLUMNS if c != "sample_id"]
+    cols = [c for c in columns if c != "sample_id"]
+    if "revision" not in cols:
+        cols.insert(0, "revision")
     latest = samples.groupBy("sample_id").agg(
         F.max_by(F.struct(*cols), F.col("revision")).alias("_row")
     )
@@ -49,8 +56,10 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def current_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_samples(read_table(spark, tables_dir, GRADED_SAMPLES))
+def current_samples(
+    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = SAMPLE_COLUMNS
+) -> DataFrame:
+    return latest_samples(read_table(spark, tables_dir, GRADED_SAMPLES), columns)
 
 
 def split_of(sample_id) -> F.Column:
@@ -72,7 +81,7 @@ def labeled_vectors(current: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame
 
 
 def examples_from_table(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    return labeled_vectors(current_samples(spark, tables_dir), width)
+    return labeled_vectors(current_samples(spark, tables_dir, EXAMPLE_COLUMNS), width)
 
 
 def clamp_negative_features(current: DataFrame) -> DataFrame:

@@ -178,7 +178,8 @@ def upsert_latest_samples(
 
 
 def clamp_negative_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smp.clamp_negative_features(smp.current_samples(spark, tables_dir))
+    current = smp.current_samples(spark, tables_dir, ("sample_id", "revision", "x"))
+    return smp.clamp_negative_features(current)
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +295,9 @@ def predict_by_model_type(
 def accuracy_by_lab_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes holdout accuracy per cleaned lab and calendar month."""
     model = table_model_set(spark, tables_dir, (NAIVE_BAYES,))[NAIVE_BAYES]
-    current = smp.current_samples(spark, tables_dir)
+    current = smp.current_samples(
+        spark, tables_dir, ("sample_id", "revision", "lab", "measured_at", "x", "grade")
+    )
     holdout = current.where(smp.usable(current) & (smp.split_of(F.col("sample_id")) == smp.HOLDOUT))
     scored = model.transform(
         holdout.select(
@@ -321,7 +324,7 @@ def score_unlabelled_samples(
     predictions as a table, replacing the previous one."""
     out = out or new_run_dir(spark, "unlabelled-predictions")
     model = table_model_set(spark, tables_dir, (NAIVE_BAYES,))[NAIVE_BAYES]
-    current = smp.current_samples(spark, tables_dir)
+    current = smp.current_samples(spark, tables_dir, ("sample_id", "revision", "lab", "x", "grade"))
     unlabelled = current.where(F.col("grade").isNull())
     scored = predict_usable(spark, NAIVE_BAYES, model, unlabelled, DEFAULT_WIDTH, "x")
     scale = F.broadcast(read_table(spark, tables_dir, GRADE_SCALE))  # fixed ten rows

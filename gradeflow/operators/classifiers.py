@@ -13,7 +13,10 @@ classes whether or not each occurs in training.
 Deep trees are grown with node-id caching (``cacheNodeIds``) so each pass
 does not re-route every row from the root, with the id cache checkpointed
 into the shared checkpoint folder, and with a larger per-pass statistics
-budget so more nodes are split per pass over the data.
+budget so more nodes are split per pass over the data.  Split statistics are
+aggregated per input partition, so the training rows are kept in about one
+partition per core (see :func:`training_partitions`) rather than in however
+many partitions the upstream shuffle produced.
 
 Forest voting.  ``RandomForestClassificationModel.transform`` averages each
 tree's leaf class shares (a soft vote).  A hard vote, where every tree casts
@@ -43,8 +46,10 @@ from gradeflow.functions.parsing import NUM_CLASSES
 VECTOR_COL = "_vector"
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES, "name": "label"}}
 
-# Per-pass memory for split statistics of deep trees, in MB.
-TREE_STATS_MEMORY_MB = 2048
+# Per-task memory for the split statistics of one pass over the data, in MB.
+# Every running task holds a buffer of this size, so it must fit an
+# executor's heap divided by its cores.
+TREE_STATS_MEMORY_MB = 512
 FOREST_TREES = 500
 FOREST_SEED = 12345
 TREE_SEED = 0
@@ -62,6 +67,17 @@ def ml_frame(examples: DataFrame, features_col: str = "features", label_col: str
     return df
 
 
+# Fewest rows worth a partition of their own when training.
+MIN_ROWS_PER_PARTITION = 1000
+
+
+def training_partitions(rows: int, parallelism: int) -> int:
+    """About one partition per core, but none smaller than
+    ``MIN_ROWS_PER_PARTITION`` rows: every partition adds a full copy of each
+    node's split statistics to the shuffle of every pass."""
+    return max(1, min(parallelism, -(-rows // MIN_ROWS_PER_PARTITION)))
+
+
 def fit_logistic_regression(
     examples: DataFrame, max_iter: int = 100, tol: float = 1e-6
 ) -> LogisticRegressionModel:

@@ -76,9 +76,11 @@ def fit_model_set(
     num_trees: int = clf.FOREST_TREES,
 ) -> ModelSet:
     """Fit the requested kinds on ``label, features`` rows."""
-    rows = train.select(F.col("label").cast("double").alias("label"), "features").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    selected = train.select(F.col("label").cast("double").alias("label"), "features")
+    spark = train.sparkSession
+    cached = selected.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = clf.training_partitions(cached.count(), spark.sparkContext.defaultParallelism)
+    rows = cached.coalesce(parts) if parts < cached.rdd.getNumPartitions() else cached
     try:
         models = {}
         if NAIVE_BAYES in kinds:
@@ -90,7 +92,7 @@ def fit_model_set(
         if RANDOM_FOREST in kinds:
             models[RANDOM_FOREST] = clf.fit_random_forest(rows, num_trees=num_trees)
     finally:
-        rows.unpersist()
+        cached.unpersist()
     return ModelSet({k: models[k] for k in MODEL_KINDS if k in models}, width)
 
 

@@ -18,14 +18,12 @@ from gradeflow.operators import metrics
 from gradeflow.operators import samples as smp
 from gradeflow.operators.store import (
     DECISION_TREE,
-    FOLDERS,
     LOGISTIC_REGRESSION,
     MODEL_KINDS,
     NAIVE_BAYES,
     RANDOM_FOREST,
     describe_model_store,
     kind_for_type,
-    load_model,
     model_path,
     replace_model_store,
     save_model,

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from gradeflow.functions.parsing import DEFAULT_WIDTH, parse_model_type
 from gradeflow.operators import ingest, metrics
 from gradeflow.operators.store import (
-    FOLDERS,
     MODEL_KINDS,
     MODEL_TYPES,
     NAIVE_BAYES,

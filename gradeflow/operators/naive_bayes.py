@@ -59,14 +59,19 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, PARAMS_SCHEMA)
 
     def prediction(self, features: Column) -> Column:
-        """Column expression giving the predicted label for a feature array."""
+        """Column expression giving the predicted label for a feature array.
+
+        Callers score usable arrays only; an array of the wrong length does
+        not raise but gets no meaningful prediction.
+        """
         if not self.labels:
             return F.lit(None).cast("double")
         candidates = []
         for label, prior, weights in zip(self.labels, self.log_prior, self.log_likelihood):
             dot = None
             for j, w in enumerate(weights):
-                term = F.lit(w) * clamp_value(features[j])
+                # get() yields null past the end, so a short array never fails.
+                term = F.lit(w) * clamp_value(F.get(features, j))
                 dot = term if dot is None else dot + term
             score = F.lit(prior) + dot
             candidates.append(
@@ -117,7 +122,7 @@ def class_statistics(
     label_col: str = "label",
 ) -> DataFrame:
     """Per label: ``n`` and the sums of each clamped feature (``s_0..s_{d-1}``)."""
-    sums = [F.sum(clamp_value(F.col(features_col)[j])).alias(f"s_{j}") for j in range(width)]
+    sums = [F.sum(clamp_value(F.get(F.col(features_col), j))).alias(f"s_{j}") for j in range(width)]
     return examples.groupBy(F.col(label_col).cast("double").alias("label")).agg(
         F.count(F.lit(1)).alias("n"), *sums
     )

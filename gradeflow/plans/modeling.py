@@ -5,9 +5,9 @@ rows are persisted once and shared by the four fits.  Scoring puts every
 model's prediction in its own column of one projection, so comparing models
 reads the scored rows a single time.
 
-Fitted sets are kept per process, keyed by the signature (path, size,
-modification time) of the input tables and the training selection, so jobs
-that train on the same unchanged input in one application fit once.
+Jobs keep fitted sets per application, keyed by the signature (path, size,
+modification time) of their input tables, so jobs that train on the same
+unchanged input in one application fit once.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from gradeflow.operators.store import (
     model_path,
     save_model,
 )
-from gradeflow.session import new_run_dir
+from gradeflow.session import new_run_dir, work_root
 
 
 @dataclass
@@ -78,6 +78,7 @@ def fit_model_set(
     """Fit the requested kinds on ``label, features`` rows."""
     selected = train.select(F.col("label").cast("double").alias("label"), "features")
     spark = train.sparkSession
+    work_root(spark)  # tree learners checkpoint their node-id cache here
     cached = selected.persist(StorageLevel.MEMORY_AND_DISK)
     parts = clf.training_partitions(cached.count(), spark.sparkContext.defaultParallelism)
     rows = cached.coalesce(parts) if parts < cached.rdd.getNumPartitions() else cached
@@ -160,14 +161,3 @@ def load_for_prediction(spark: SparkSession, kind: str, root: str):
     if kind == RANDOM_FOREST:
         return clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
     return load_model(spark, kind, path)
-
-
-_FIT_CACHE: dict = {}
-
-
-def cached(spark: SparkSession, key: tuple, build):
-    """Memoise a fitted set per application and input signature."""
-    full_key = (spark.sparkContext.applicationId,) + key
-    if full_key not in _FIT_CACHE:
-        _FIT_CACHE[full_key] = build()
-    return _FIT_CACHE[full_key]

@@ -292,8 +292,10 @@ def accuracy_by_file(
         train.unpersist()
     files = delivered_files(spark, tables_dir).where(F.col("role") == role).select("file_id", "lab")
     lines = lines_of_files(raw_lines(spark, tables_dir), files)
-    scored = nb.transform(ingest.classify_lines(lines, width), "x", "prediction")
     good = F.col("reason").isNull()
+    scored = ingest.classify_lines(lines, width).withColumn(
+        "prediction", F.when(good, nb.prediction(F.col("x")))
+    )
     # Copies of a line are identical: deduplicate only its id and outcome.
     per_line = scored.select(
         "file_id", "line_id", good.alias("good"),

@@ -70,3 +70,10 @@ def test_save_and_load_round_trip(spark, scratch):
     assert NaiveBayesModel.load(spark, path) == model
     params = {r["label"]: r for r in model.params(spark).collect()}
     assert params[5.0]["n"] == 1 and len(params[2.0]["log_likelihood"]) == 2
+
+
+def test_wrong_length_arrays_do_not_fail(spark):
+    train = spark.createDataFrame([(2.0, [3.0, 1.0]), (5.0, [0.0, 4.0])], SCHEMA)
+    model = fit_naive_bayes(train, width=2)
+    odd = spark.createDataFrame([(0.0, [1.0]), (0.0, [1.0, 2.0, 3.0]), (0.0, [])], SCHEMA)
+    assert len(model.transform(odd).collect()) == 3

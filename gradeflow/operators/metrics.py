@@ -7,8 +7,7 @@ rows.  Comparing several models reads the scored rows once: all prediction
 columns sit side by side and one aggregate counts them all.
 
 "Accuracy" is the share of rows predicted correctly; it equals micro-averaged
-precision, recall and F1 (the figure a ``MulticlassMetrics`` report labels F1),
-not the support-weighted F1.
+precision, recall and F1, not the support-weighted F1.
 """
 
 from __future__ import annotations
@@ -45,20 +44,24 @@ def per_class_metrics(scored: DataFrame, prediction_col: str = "prediction") ->
     A ratio with a zero denominator is 0.0.
     """
     conf = confusion_counts(scored, prediction_col)
-    by_label = conf.groupBy("label").agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias(
-            "true_positive"
-        ),
+    # Each (label, prediction, n) cell counts toward its label's support and
+    # true positives and toward its prediction's predicted total: explode the
+    # two roles and sum, with no join.
+    n, hit = F.col("n"), F.col("label") == F.col("prediction")
+    roles = F.array(
+        F.struct(F.col("label").alias("class"), n.alias("support"), F.lit(0).cast("bigint").alias("predicted"),
+                 F.when(hit, n).otherwise(F.lit(0)).cast("bigint").alias("true_positive")),
+        F.struct(F.col("prediction").alias("class"), F.lit(0).cast("bigint").alias("support"),
+                 n.alias("predicted"), F.lit(0).cast("bigint").alias("true_positive")),
     )
-    by_prediction = conf.groupBy(F.col("prediction").alias("label")).agg(
-        F.sum("n").alias("predicted")
-    )
-    joined = by_label.join(by_prediction, "label", "full").select(
-        "label",
-        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-        F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
-        F.coalesce("true_positive", F.lit(0)).cast("bigint").alias("true_positive"),
+    joined = (
+        conf.select(F.inline(roles))
+        .groupBy(F.col("class").alias("label"))
+        .agg(
+            F.sum("support").cast("bigint").alias("support"),
+            F.sum("predicted").cast("bigint").alias("predicted"),
+            F.sum("true_positive").cast("bigint").alias("true_positive"),
+        )
     )
     precision = F.when(F.col("predicted") > 0, F.col("true_positive") / F.col("predicted")).otherwise(0.0)
     recall = F.when(F.col("support") > 0, F.col("true_positive") / F.col("support")).otherwise(0.0)

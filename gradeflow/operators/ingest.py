@@ -193,18 +193,18 @@ def check_row_width(lines: DataFrame, expected_fields: int = DEFAULT_WIDTH + 1)
 def preview_records(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` kept lines with the smallest ``line_no`` of each file, parsed.
 
-    ``lines`` may hold replayed copies.  ``dense_rank() <= n`` keeps both
-    copies of a line (they rank equal) and is planned as a partial per-task
-    group limit before the shuffle, so even the largest file sends at most
-    ``n`` ranks per task; the few survivors are then deduplicated.
+    ``lines`` must be distinct (see :func:`gradeflow.sources.landing.distinct_lines`,
+    whose map-side combine keeps even a line copied millions of times to one
+    row per task).  ``row_number() <= n`` is planned as a partial per-task
+    group limit before the shuffle, so even the largest file sends only ``n``
+    rows per task.
     """
     order = Window.partitionBy("file_id").orderBy("line_no", "line_id")
     firsts = (
         kept_lines(lines)
-        .withColumn("_rank", F.dense_rank().over(order))
+        .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= n)
         .drop("_rank")
-        .dropDuplicates(["line_id"])
     )
     return classify_lines(firsts).select("file_id", "line_no", "value", "label", "x")
 

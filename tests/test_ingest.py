@@ -79,6 +79,7 @@ def test_check_row_width(spark):
 
 def test_preview_takes_smallest_line_numbers_per_file(spark):
     rows = [(i, 1 + i % 2, 100 - i, f"{i};{i}", T0) for i in range(60)]
+    rows += [rows[-1]] * 25  # many copies of one of the first lines
     lines = distinct_lines(spark.createDataFrame(rows, LINES))
     out = ingest.preview_records(lines, n=10).collect()
     for file_id in (1, 2):

@@ -13,6 +13,8 @@ relative; they are resolved against a ``store_base`` folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ from gradeflow.plans.requests import TRAIN, file_health, train_request_outcomes
 from gradeflow.session import input_signature, new_run_dir, path_exists
 from gradeflow.sources.landing import (
     delivered_files,
-    files_for_path,
+    path_matches,
     lines_for_files,
     lines_of_files,
     raw_lines,
@@ -83,15 +85,19 @@ def _materialize(df: DataFrame) -> int:
 
 def files_for(spark: SparkSession, tables_dir: str, paths: str | list[str]) -> DataFrame:
     """Delivered files named by one or more path arguments; fails if any
-    argument names no file."""
-    catalogue = delivered_files(spark, tables_dir)
-    selected = None
-    for path in [paths] if isinstance(paths, str) else paths:
-        files = files_for_path(catalogue, path).select("file_id")
-        if files.limit(1).count() == 0:
-            raise JobFailed(f"path matches no delivered file: {path}")
-        selected = files if selected is None else selected.unionByName(files)
-    return selected.distinct()
+    argument names no file.  All arguments are matched in one filter and
+    checked in one small aggregate."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    catalogue = delivered_files(spark, tables_dir).select("file_id", "path")
+    matches = [path_matches(F.col("path"), p) for p in paths]
+    selected = catalogue.where(reduce(lambda a, b: a | b, matches))
+    found = selected.agg(
+        *[F.max(m.cast("int")).alias(f"m{i}") for i, m in enumerate(matches)]
+    ).first()
+    missing = [p for i, p in enumerate(paths) if not found[f"m{i}"]]
+    if missing:
+        raise JobFailed(f"path matches no delivered file: {missing[0]}")
+    return selected.select("file_id")
 
 
 def parsed_records(

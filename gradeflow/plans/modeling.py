@@ -32,7 +32,7 @@ from gradeflow.operators.store import (
     model_path,
     save_model,
 )
-from gradeflow.session import new_run_dir, work_root
+from gradeflow.session import input_signature, new_run_dir, work_root
 
 
 @dataclass
@@ -155,9 +155,21 @@ def predict_usable(
     ).drop("_usable", "_features", "_prediction")
 
 
+_LOADED: dict = {}
+
+
 def load_for_prediction(spark: SparkSession, kind: str, root: str):
-    """Load one stored model ready to predict (forests as majority vote)."""
+    """Load one stored model ready to predict (forests as majority vote).
+
+    Loaded models are kept per application and keyed by the folder's size
+    and modification time, so scoring the same unchanged store again does
+    not rebuild the model on the driver; a rewritten folder is loaded anew.
+    """
     path = model_path(root, kind)
-    if kind == RANDOM_FOREST:
-        return clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
-    return load_model(spark, kind, path)
+    key = (spark.sparkContext.applicationId, kind, input_signature(spark, path))
+    if key not in _LOADED:
+        if kind == RANDOM_FOREST:
+            _LOADED[key] = clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
+        else:
+            _LOADED[key] = load_model(spark, kind, path)
+    return _LOADED[key]

@@ -105,10 +105,7 @@ def parsed_records(
 ) -> DataFrame:
     """Strictly parsed records (``x`` renamed ``features``) of the named files,
     persisted; raises :class:`JobFailed` on a bad line."""
-    lines = lines_for_files(spark, tables_dir, files_for(spark, tables_dir, paths))
-    records = ingest.parse_graded_lines(lines, width).withColumnRenamed("x", "features")
-    _materialize(records)
-    return records
+    return records_of_files(spark, tables_dir, files_for(spark, tables_dir, paths), width)
 
 
 _TEXT_SETS: dict = {}
@@ -244,19 +241,23 @@ def run_job_requests(
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
-def naive_bayes_text_accuracy(
-    spark: SparkSession,
-    tables_dir: str,
-    train_paths: str | list[str],
-    validation_paths: str | list[str],
-    width: int = DEFAULT_WIDTH,
+def records_of_files(
+    spark: SparkSession, tables_dir: str, files: DataFrame, width: int = DEFAULT_WIDTH
+) -> DataFrame:
+    """Strictly parsed records (``features``) of the files in ``files``,
+    persisted; raises :class:`JobFailed` on a bad line."""
+    lines = lines_for_files(spark, tables_dir, files.select("file_id"))
+    records = ingest.parse_graded_lines(lines, width).withColumnRenamed("x", "features")
+    _materialize(records)
+    return records
+
+
+def _naive_bayes_accuracy(
+    spark: SparkSession, tables_dir: str, train_key, train: DataFrame, validation: DataFrame,
+    width: int,
 ) -> DataFrame:
-    """Fit naive Bayes on parsed training text; exact accuracy on validation
-    text.  One row: ``train_n, labels, n, correct, accuracy``."""
-    train = parsed_records(spark, tables_dir, train_paths, width)
-    validation = parsed_records(spark, tables_dir, validation_paths, width)
     try:
-        model_set = text_model_set(spark, tables_dir, train_paths, train, (NAIVE_BAYES,), width)
+        model_set = text_model_set(spark, tables_dir, train_key, train, (NAIVE_BAYES,), width)
         nb = model_set[NAIVE_BAYES]
         counts = metrics.accuracy(nb.transform(validation)).collect()[0]
     finally:
@@ -268,21 +269,35 @@ def naive_bayes_text_accuracy(
     )
 
 
-def clean_files_with_role(spark: SparkSession, tables_dir: str, role: str) -> list[str]:
-    """Paths of the delivered files with ``role`` that hold no bad line."""
+def naive_bayes_text_accuracy(
+    spark: SparkSession,
+    tables_dir: str,
+    train_paths: str | list[str],
+    validation_paths: str | list[str],
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Fit naive Bayes on parsed training text; exact accuracy on validation
+    text.  One row: ``train_n, labels, n, correct, accuracy``."""
+    train = parsed_records(spark, tables_dir, train_paths, width)
+    validation = parsed_records(spark, tables_dir, validation_paths, width)
+    return _naive_bayes_accuracy(spark, tables_dir, train_paths, train, validation, width)
+
+
+def clean_files_with_role(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:
+    """The delivered files with ``role`` that hold no bad line."""
     files = delivered_files(spark, tables_dir).where(F.col("role") == role)
     health = file_health(spark, tables_dir, files.select("file_id"))
-    clean = files.join(health, "file_id", "left").where(
+    return files.join(health, "file_id", "left").where(
         F.coalesce(F.col("bad_lines"), F.lit(0)) == 0
-    )
-    return [r["path"] for r in clean.select("path").orderBy("path").collect()]
+    ).select("file_id")
 
 
 def naive_bayes_master_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes from the master training file, checked on every validation
-    file that parses."""
-    validation = clean_files_with_role(spark, tables_dir, "validation")
-    return naive_bayes_text_accuracy(spark, tables_dir, MASTER_TRAINING_FILE, validation)
+    file that parses (chosen and read as DataFrames, never listed on the driver)."""
+    train = parsed_records(spark, tables_dir, MASTER_TRAINING_FILE)
+    validation = records_of_files(spark, tables_dir, clean_files_with_role(spark, tables_dir, "validation"))
+    return _naive_bayes_accuracy(spark, tables_dir, MASTER_TRAINING_FILE, train, validation, DEFAULT_WIDTH)
 
 
 def accuracy_by_file(
@@ -409,8 +424,8 @@ def score_first_request(spark: SparkSession, tables_dir: str) -> DataFrame:
             return score_saved_model(spark, tables_dir, score_argv, base)
         except JobFailed:
             continue
-    test_files = [r["path"] for r in delivered_files(spark, tables_dir)
-                  .where(F.col("role") == "test").orderBy("path").collect()]
+    test_files = (r["path"] for r in delivered_files(spark, tables_dir)
+                  .where(F.col("role") == "test").orderBy("path").toLocalIterator())
     for path in test_files:
         try:
             return score_saved_model(spark, tables_dir, ["1", argv[2], path], base)

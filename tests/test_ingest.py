@@ -1,11 +1,12 @@
 """Ingest operators on small landing tables built here, odd rows included."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from gradeflow.operators import ingest
-from gradeflow.sources.landing import distinct_lines
+from gradeflow.sources.landing import distinct_lines, lines_from_text_files
 
 LINES = "line_id bigint, file_id bigint, line_no bigint, value string, received_at timestamp_ntz"
 FILES = (
@@ -97,3 +98,21 @@ def test_strict_parse_of_a_clean_file_set(spark):
     assert all(r["label"] == 4.0 and len(r["x"]) == 11 for r in out)
     with pytest.raises(Exception, match="bad line"):
         ingest.parse_graded_lines(lines.where("file_id = 10")).count()
+
+
+def test_real_text_files_parse_like_landed_lines(spark, scratch):
+    folder = f"{scratch}/drop"
+    os.makedirs(folder)
+    good = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4;5"
+    with open(f"{folder}/a.csv", "w", newline="") as fh:
+        fh.write('""m1"";""grade""\r\n' + good + "\r\n" + good.replace(";5", ";7") + ";;\r\n")
+    with open(f"{folder}/b.csv", "w", newline="") as fh:
+        fh.write(good + "\n" + "7,4;1;5\n")
+    lines = lines_from_text_files(spark, folder)
+    classified = ingest.classify_lines(lines).collect()
+    assert len(classified) == 4
+    assert sorted(r["label"] for r in classified if r["reason"] is None) == [4.0, 4.0, 6.0]
+    assert [r["reason"] for r in classified if r["reason"]] == ["bad_number"]
+    assert len({r["file_id"] for r in classified}) == 2
+    with pytest.raises(Exception, match="bad line"):
+        ingest.parse_graded_lines(lines).count()

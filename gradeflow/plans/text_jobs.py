@@ -416,7 +416,7 @@ def score_first_request(spark: SparkSession, tables_dir: str) -> DataFrame:
         requests.where((F.col("kind") == "score") & (F.size("argv") >= 3))
         .where(F.try_element_at(F.col("argv"), F.lit(2)) == argv[2])
         .orderBy("submitted_at", "request_id")
-        .collect()
+        .toLocalIterator()
     )
     for req in candidates:
         score_argv = list(req["argv"])

@@ -8,6 +8,8 @@ import pytest
 from gradeflow.operators import ingest
 from gradeflow.sources.landing import distinct_lines, lines_from_text_files
 
+# Every line, path and request below is made up for the tests; the malformed
+# ones are malformed on purpose.
 LINES = "line_id bigint, file_id bigint, line_no bigint, value string, received_at timestamp_ntz"
 FILES = (
     "file_id bigint, path string, role string, lab string, delivered_at timestamp_ntz, "

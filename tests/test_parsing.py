@@ -9,6 +9,8 @@ from gradeflow.functions import parsing
 from gradeflow.operators import ingest
 
 
+# Every line, path and request below is made up for the tests; the malformed
+# ones are malformed on purpose.
 def lines_frame(spark, values, file_id=1):
     rows = [(i + 1, file_id, i + 1, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "line_id bigint, file_id bigint, line_no bigint, value string")

@@ -218,13 +218,16 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_validate_table(
     spark: SparkSession, tables_dir: str, store_root: str | None = None
 ) -> DataFrame:
-    """Fit the four models on the train split, report holdout accuracy and
-    write the model store."""
+    """Fit the four models on the train split, write the model store and
+    report holdout accuracy.
+
+    The store is written first so the forest is serialized once: its
+    majority-vote copy is derived from the stored folder.
+    """
     store_root = store_root or new_run_dir(spark, "store")
-    report = compare_models(spark, tables_dir)
-    report = spark.createDataFrame(report.collect(), report.schema)
     table_model_set(spark, tables_dir).write_store(spark, store_root)
-    return report
+    report = compare_models(spark, tables_dir)
+    return spark.createDataFrame(report.collect(), report.schema)
 
 
 def persist_model(

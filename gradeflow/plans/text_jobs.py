@@ -149,8 +149,9 @@ def train_and_validate(
     """The trainer: ``argv = [train_path, validation_path, store_root, ...]``.
 
     Both file sets are parsed strictly first, so a bad line fails the job
-    before anything is fitted or written.  The report is computed before the
-    store is touched; then each model folder is replaced.
+    before anything is fitted or written.  Each model folder of the store is
+    then replaced and the report computed (the forest's majority-vote copy
+    comes from the stored folder, so the forest is serialized once).
     """
     if len(argv) < 3:
         raise UsageError("usage: train_path validation_path store_root")
@@ -160,8 +161,8 @@ def train_and_validate(
     validation = parsed_records(spark, tables_dir, validation_path, width)
     try:
         model_set = text_model_set(spark, tables_dir, train_path, train, MODEL_KINDS, width)
-        report = _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
         model_set.write_store(spark, store_root)
+        report = _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
     finally:
         train.unpersist()
         validation.unpersist()

@@ -32,3 +32,9 @@ def hour_start(wall_clock: Column) -> Column:
     return F.timestamp_add(
         "MICROSECOND", micros - F.pmod(micros, F.lit(_HOUR_MICROS)), F.expr(_EPOCH)
     )
+
+
+def as_instants(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with the named wall-clock columns presented as ``TIMESTAMP``
+    instants (the same UTC moment), keeping column order."""
+    return df.select(*[instant(df, c).alias(c) if c in names else F.col(c) for c in df.columns])

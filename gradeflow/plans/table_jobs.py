@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH, LABEL_OFFSET
+from gradeflow.functions.times import as_instants
 from gradeflow.operators import classifiers as clf
 from gradeflow.operators import metrics
 from gradeflow.operators import samples as smp
@@ -172,7 +173,7 @@ def upsert_latest_samples(
     else:
         merged = smp.latest_samples(updates)
     merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    return as_instants(spark.read.parquet(table), "measured_at", "received_at")
 
 
 def clamp_negative_features(spark: SparkSession, tables_dir: str) -> DataFrame:

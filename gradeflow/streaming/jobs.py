@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH, strip_line_break
-from gradeflow.functions.times import hour_start, instant
+from gradeflow.functions.times import as_instants, hour_start, instant
 from gradeflow.functions.vectors import usable_features
 from gradeflow.operators import ingest
 from gradeflow.operators import samples as smp
@@ -49,10 +49,10 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows written by a job's batches (empty before the first batch)."""
+    """All rows written by a job's batches (``schema`` when there are none yet)."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(root).drop(BATCH_COLUMN)
+    return spark.read.parquet(root).drop(BATCH_COLUMN)
 
 
 def _start(
@@ -103,8 +103,10 @@ def upsert_samples(
 
 
 def current_samples(spark: SparkSession, table: str) -> DataFrame:
-    """The current-samples table: highest revision per sample over all batches."""
-    return smp.latest_samples(read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA))
+    """The current-samples table: highest revision per sample over all batches,
+    with its times presented as instants."""
+    latest = smp.latest_samples(read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA))
+    return as_instants(latest, "measured_at", "received_at")
 
 
 # --- parsing lines ---------------------------------------------------------
@@ -226,7 +228,7 @@ def accuracy_by_file(
 
 # --- accuracy per hour of measurement --------------------------------------
 
-HOURLY_SCHEMA = "window_start timestamp_ntz, n bigint, correct bigint, accuracy double"
+HOURLY_SCHEMA = "window_start timestamp, n bigint, correct bigint, accuracy double"
 
 
 def accuracy_by_hour(
@@ -256,7 +258,7 @@ def accuracy_by_hour(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        as_instants(batch, "window_start").select(
             "window_start",
             "n",
             "correct",

@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import NUM_CLASSES
+from gradeflow.session import new_run_dir
 
 VECTOR_COL = "_vector"
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES, "name": "label"}}
@@ -187,16 +188,20 @@ def vote_forest(
     return RandomForestClassificationModel.load(target_path)
 
 
-def tree_nodes(spark: SparkSession, tree_path: str) -> DataFrame:
-    """Nodes of a saved decision tree with their depth (root 0).
+def tree_nodes(spark: SparkSession, tree_path: str, out: str | None = None) -> DataFrame:
+    """Nodes of a saved decision tree with their depth (root 0), written as a
+    table at ``out`` (a fresh folder by default) and read back.
 
     Depth is found level by level with a recursive common table expression
-    over the parent-child edges of the saved node table.
+    over the parent-child edges of the saved node table; the recursion is
+    at most 31 levels, and its row limit is raised to the tree's node count
+    for the duration of the write.
     """
+    out = out or new_run_dir(spark, "tree-nodes")
     nodes = spark.read.parquet(f"{tree_path}/data")
     view = f"tree_nodes_{abs(hash(tree_path))}"
     nodes.createOrReplaceTempView(view)
-    return spark.sql(
+    with_depth = spark.sql(
         f"""
         WITH RECURSIVE edges AS (
             SELECT id AS parent, leftChild AS child FROM {view} WHERE leftChild <> -1
@@ -219,6 +224,17 @@ def tree_nodes(spark: SparkSession, tree_path: str) -> DataFrame:
         FROM {view} n JOIN levels l ON l.id = n.id
         """
     )
+    limit_key = "spark.sql.cteRecursionRowLimit"
+    previous = spark.conf.get(limit_key)
+    needed = nodes.count() + 1
+    try:
+        if int(previous) >= 0 and int(previous) < needed:
+            spark.conf.set(limit_key, str(needed))
+        with_depth.write.mode("overwrite").parquet(out)
+    finally:
+        spark.conf.set(limit_key, previous)
+        spark.catalog.dropTempView(view)
+    return spark.read.parquet(out)
 
 
 def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:

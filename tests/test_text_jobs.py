@@ -6,7 +6,7 @@ import pytest
 
 from gradeflow.operators.store import FOLDERS
 from gradeflow.plans import text_jobs as tx
-from gradeflow.plans.requests import train_request_outcomes
+from gradeflow.plans.requests import check_job_requests, train_request_outcomes
 
 
 def test_train_then_score_the_validation_file_gives_the_same_row(spark, tiny_tables, scratch):
@@ -53,6 +53,8 @@ def test_a_bad_line_fails_before_the_store_changes(spark, tiny_tables, scratch):
 
 def test_run_job_requests_statuses(spark, tiny_tables, scratch):
     out = tx.run_job_requests(spark, tiny_tables, scratch).collect()
+    planned = {r["request_id"]: r["status"] for r in check_job_requests(spark, tiny_tables).collect()}
+    assert planned == {r["request_id"]: r["status"] for r in out}
     requests = spark.read.parquet(f"{tiny_tables}/job_requests.parquet").collect()
     assert len(out) == len(requests)
     by_id = {r["request_id"]: r for r in out}

@@ -75,23 +75,31 @@ def fit_model_set(
     kinds: tuple[str, ...] = MODEL_KINDS,
     num_trees: int = clf.FOREST_TREES,
 ) -> ModelSet:
-    """Fit the requested kinds on ``label, features`` rows."""
+    """Fit the requested kinds on ``label, features`` rows.
+
+    Logistic regression and the trees are fitted on the rows whose features
+    are all finite (``pyspark.ml`` refuses NaN and infinity); naive Bayes uses
+    every row, as its formula is defined for them.
+    """
     selected = train.select(F.col("label").cast("double").alias("label"), "features")
     spark = train.sparkSession
     work_root(spark)  # tree learners checkpoint their node-id cache here
     cached = selected.persist(StorageLevel.MEMORY_AND_DISK)
     parts = clf.training_partitions(cached.count(), spark.sparkContext.defaultParallelism)
     rows = cached.coalesce(parts) if parts < cached.rdd.getNumPartitions() else cached
+    # pyspark.ml rejects NaN and infinite feature values when fitting, so its
+    # three learners train on the finite rows; naive Bayes keeps every row.
+    finite = rows.where(~F.exists("features", lambda v: F.isnan(v) | (F.abs(v) == float("inf"))))
     try:
         models = {}
         if NAIVE_BAYES in kinds:
             models[NAIVE_BAYES] = fit_naive_bayes(rows, width)
         if LOGISTIC_REGRESSION in kinds:
-            models[LOGISTIC_REGRESSION] = clf.fit_logistic_regression(rows)
+            models[LOGISTIC_REGRESSION] = clf.fit_logistic_regression(finite)
         if DECISION_TREE in kinds:
-            models[DECISION_TREE] = clf.fit_decision_tree(rows)
+            models[DECISION_TREE] = clf.fit_decision_tree(finite)
         if RANDOM_FOREST in kinds:
-            models[RANDOM_FOREST] = clf.fit_random_forest(rows, num_trees=num_trees)
+            models[RANDOM_FOREST] = clf.fit_random_forest(finite, num_trees=num_trees)
     finally:
         cached.unpersist()
     return ModelSet({k: models[k] for k in MODEL_KINDS if k in models}, width)

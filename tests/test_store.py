@@ -1,5 +1,6 @@
 """Model store: round trips, replacing only model folders, type numbers."""
 
+import math
 import os
 
 from gradeflow.operators import classifiers as clf
@@ -13,7 +14,13 @@ from gradeflow.operators.store import (
     kind_for_type,
     replace_model_store,
 )
-from gradeflow.plans.modeling import ModelSet, load_for_prediction, predict_kind, score_with
+from gradeflow.plans.modeling import (
+    ModelSet,
+    fit_model_set,
+    load_for_prediction,
+    predict_kind,
+    score_with,
+)
 from tests.test_classifiers import conflicting
 
 
@@ -56,3 +63,13 @@ def test_replace_store_keeps_other_files_and_round_trips(spark, scratch):
     assert described["nbModel"]["num_classes"] == 4 and described["nbModel"]["num_trees"] is None
     assert described["dtModel"]["num_trees"] == 1 and described["dtModel"]["max_depth"] <= 30
     assert described["rndfModel"]["num_trees"] == 5
+
+
+def test_non_finite_training_rows_do_not_stop_the_fit(spark):
+    # Made-up rows: a NaN and an infinite measure among ordinary ones.
+    rows = [(float(i % 3), [float(i % 5), float(i % 7)]) for i in range(60)]
+    rows += [(1.0, [math.nan, 1.0]), (2.0, [math.inf, 2.0])]
+    train = spark.createDataFrame(rows, "label double, features array<double>")
+    model_set = fit_model_set(train, width=2, num_trees=3)
+    assert set(model_set.models) == {LOGISTIC_REGRESSION, NAIVE_BAYES, DECISION_TREE, RANDOM_FOREST}
+    assert sum(model_set[NAIVE_BAYES].counts) == 62

@@ -169,15 +169,20 @@ _LOADED: dict = {}
 def load_for_prediction(spark: SparkSession, kind: str, root: str):
     """Load one stored model ready to predict (forests as majority vote).
 
-    Loaded models are kept per application and keyed by the folder's size
-    and modification time, so scoring the same unchanged store again does
-    not rebuild the model on the driver; a rewritten folder is loaded anew.
+    The latest load of each folder is kept per application, keyed by the
+    folder's size and modification time: scoring the same unchanged store
+    again does not rebuild the model on the driver, and a rewritten folder
+    replaces the copy held for it (so old models are not kept alive).
     """
     path = model_path(root, kind)
-    key = (spark.sparkContext.applicationId, kind, input_signature(spark, path))
-    if key not in _LOADED:
+    key = (spark.sparkContext.applicationId, kind, path)
+    signature = input_signature(spark, path)
+    held = _LOADED.get(key)
+    if held is None or held[0] != signature:
+        _LOADED.pop(key, None)
         if kind == RANDOM_FOREST:
-            _LOADED[key] = clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
+            model = clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
         else:
-            _LOADED[key] = load_model(spark, kind, path)
-    return _LOADED[key]
+            model = load_model(spark, kind, path)
+        _LOADED[key] = (signature, model)
+    return _LOADED[key][1]

@@ -192,7 +192,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
     # A cluster's first document goes to each of its blocks and ties them together.
     spread = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    texts = keep(members.join(documents, "doc_id"), "cluster-texts")
+    # Both sides are dealt out by id at every size: the members of clusters grow with the documents.
+    texts = keep(members.hint("merge").join(documents, "doc_id"), "cluster-texts")
     near = keep(_link_blocks(texts.withColumn("block", F.explode(spread)).withColumn("ask", F.lit(True)), shingle_words, percent), "near-links")
 
     # In clusters of several blocks, whoever isn't tied to the first document meets every block.

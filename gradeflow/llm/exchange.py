@@ -32,18 +32,23 @@ def in_blocks(documents: DataFrame, *more: Column, least: int = 1) -> tuple[Data
     return documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text", *more), max(4, blocks // 3)
 
 
+def edge(number: int, ranges: int) -> np.uint64:
+    """Least fingerprint of a range."""
+    return np.uint64((number << 64) // ranges)
+
+
 def cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Bounds of each range in sorted keys."""
-    edges = np.array([(i << 64) // ranges for i in range(ranges)], dtype=np.uint64)
-    return np.append(np.searchsorted(keys, edges), len(keys))
+    return np.append(np.searchsorted(keys, np.array([edge(i, ranges) for i in range(ranges)])), len(keys))
 
 
-def pack(keys: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Sorted fingerprints as 32-bit gaps, and the place of each among them.
+def pack(keys: np.ndarray, least: np.uint64) -> tuple[bytes, np.ndarray]:
+    """Sorted fingerprints of a range as 32-bit gaps, and the place of each among them.
 
-    The upper 48 bits are kept.  Wider gaps take fillers, so places can be missing.
+    The range's ``least`` is taken off and the upper 48 bits are kept.  Wider gaps
+    take fillers, so places can be missing.
     """
-    short = keys >> _DROPPED
+    short = (keys - least) >> _DROPPED
     gaps = np.diff(short, prepend=np.uint64(0))
     wide = (gaps // _GAP).astype(np.int64)
     places = np.cumsum(wide + 1) - 1

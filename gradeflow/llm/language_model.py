@@ -61,7 +61,7 @@ class _Block:
         for order, ((keys, _), own) in enumerate(zip(self.orders, self.own, strict=True)):
             cuts = exchange.cuts(keys, self.ranges)
             for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                packed, at = exchange.pack(keys[lo:hi])
+                packed, at = exchange.pack(keys[lo:hi], exchange.edge(k, self.ranges))
                 counts = np.zeros(len(packed) // 4, np.uint32)
                 counts[at] = own[lo:hi]
                 rows.append((2 * k + order, packed, counts.tobytes()))
@@ -75,7 +75,7 @@ class _Block:
             for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 told = np.frombuffer(answers[2 * k + order], np.int64, 2)
                 total, distinct = (total + told[0], distinct + told[1]) if not order else (total, distinct)
-                out[lo:hi] = np.frombuffer(answers[2 * k + order], np.uint32, offset=16)[exchange.pack(keys[lo:hi])[1]]
+                out[lo:hi] = np.frombuffer(answers[2 * k + order], np.uint32, offset=16)[exchange.pack(keys[lo:hi], exchange.edge(k, self.ranges))[1]]
             found.append(out)
         return found, int(total), int(distinct)
 

@@ -52,7 +52,7 @@ class _Block:
         rows, cuts = [], exchange.cuts(self.keys, self.ranges)
         for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if hi > lo:
-                packed, at = exchange.pack(self.keys[lo:hi])
+                packed, at = exchange.pack(self.keys[lo:hi], exchange.edge(k, self.ranges))
                 facts = np.zeros((2, at[-1] + 1), bool)
                 facts[:, at] = anchored[lo:hi], (low < high)[lo:hi]
                 rows.append((k, packed, exchange.bits(facts)))
@@ -63,7 +63,7 @@ class _Block:
         hit, cuts = np.zeros(len(self.keys), bool), exchange.cuts(self.keys, self.ranges)
         for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if hi > lo:
-                at = exchange.pack(self.keys[lo:hi])[1]
+                at = exchange.pack(self.keys[lo:hi], exchange.edge(k, self.ranges))[1]
                 hit[lo:hi] = exchange.flags(answers[k], at[-1] + 1)[at]
         near = np.zeros(len(self.words.hashes) + 1, np.int32)
         found = self.places[hit[self.which]]

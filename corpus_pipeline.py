@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     first = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = substrings.remove_repeats(docs, keep_layout=True).where("n_removed = 0 or n_removed < n_words")
     rest = docs.select([c for c in docs.columns if c not in ("text", "n_chars")])
     texts = cut.select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast(docs.schema["n_chars"].dataType).alias("n_chars"))
-    return rest.join(texts, "doc_id").select(docs.columns)
+    return rest.hint("merge").join(texts, "doc_id").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,6 +69,21 @@ def flags(data: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in one byte each; the few larger ones follow with their places."""
+    large = np.flatnonzero(counts > 254)
+    low = np.minimum(counts, 255).astype(np.uint8)
+    return np.array([len(counts)], np.int64).tobytes() + low.tobytes() + large.astype(np.int64).tobytes() + counts[large].astype(np.int64).tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    out = np.frombuffer(data, np.uint8, n, 8).astype(np.int64)
+    large = np.frombuffer(data[8 + n:], np.int64).reshape(2, -1)
+    out[large[0]] = large[1]
+    return out
+
+
 def questions(rows: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
     kinds = [("block", pa.int64()), ("range", pa.int64()), ("keys", pa.binary()), ("facts", pa.binary())]
     return pa.table([pa.array([r[i] for r in rows], kind) for i, (_, kind) in enumerate(kinds)], names=[n for n, _ in kinds])

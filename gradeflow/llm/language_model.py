@@ -62,9 +62,9 @@ class _Block:
             cuts = exchange.cuts(keys, self.ranges)
             for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 packed, at = exchange.pack(keys[lo:hi], exchange.edge(k, self.ranges))
-                counts = np.zeros(len(packed) // 4, np.uint32)
+                counts = np.zeros(len(packed) // 4, np.int64)
                 counts[at] = own[lo:hi]
-                rows.append((2 * k + order, packed, counts.tobytes()))
+                rows.append((2 * k + order, packed, exchange.pack_counts(counts)))
         return rows
 
     def counts(self, answers: dict[int, bytes]) -> tuple[list[np.ndarray], int, int]:
@@ -75,7 +75,7 @@ class _Block:
             for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 told = np.frombuffer(answers[2 * k + order], np.int64, 2)
                 total, distinct = (total + told[0], distinct + told[1]) if not order else (total, distinct)
-                out[lo:hi] = np.frombuffer(answers[2 * k + order], np.uint32, offset=16)[exchange.pack(keys[lo:hi], exchange.edge(k, self.ranges))[1]]
+                out[lo:hi] = exchange.unpack_counts(answers[2 * k + order][16:])[exchange.pack(keys[lo:hi], exchange.edge(k, self.ranges))[1]]
             found.append(out)
         return found, int(total), int(distinct)
 
@@ -90,10 +90,9 @@ class _Block:
 def _total(keys: list[bytes], facts: list[bytes]) -> list[bytes]:
     own = [exchange.unpack(k) for k in keys]
     distinct, which = np.unique(np.concatenate(own), return_inverse=True)
-    counts = np.bincount(which, np.concatenate([np.frombuffer(f, np.uint32) for f in facts]), len(distinct)).astype(np.int64)
+    counts = np.bincount(which, np.concatenate([exchange.unpack_counts(f) for f in facts]), len(distinct)).astype(np.int64)
     head = np.array([counts.sum(), np.count_nonzero(counts)], np.int64).tobytes()
-    told = np.minimum(counts, 2 ** 32 - 1).astype(np.uint32)[which]
-    return [head + x.tobytes() for x in np.split(told, np.cumsum([len(k) for k in own])[:-1])]
+    return [head + exchange.pack_counts(x) for x in np.split(counts[which], np.cumsum([len(k) for k in own])[:-1])]
 
 
 def learn_weights(cells: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ from gradeflow.llm.tables import keep, parts
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "length long, first long, last long, sequence long, each long, place long"
 #: Entries of a worker's word table; it starts anew when full.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 4096,
@@ -56,12 +57,11 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int =
                 words = (text.as_py() or b"").split()
                 if len(known) > CACHE_WORDS:
                     known.clear()
-                new = [w for w in dict.fromkeys(words) if w not in known]
+                new = list(set(words).difference(known))
                 for lo in range(0, len(new), CACHE_WORDS):
                     some = new[lo:lo + CACHE_WORDS]
                     found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                    known.update((w, b"".join([i.to_bytes(4, "little") for i in x.ids]))
-                                 for w, x in zip(some, found, strict=True))
+                    known.update((w, pack_ids(f"<{len(ids)}I", *ids)) for w, ids in zip(some, (x.ids for x in found), strict=True))
                 ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at:at + 4 * max_tokens]

@@ -58,7 +58,7 @@ def split_fields(value: Column) -> Column:
 
     ``1;2;1;;`` gives three fields; ``;;;;`` and the empty line give none.
     """
-    body = F.regexp_replace(value, r";+\z", "")
+    body = F.rtrim(value, F.lit(FIELD_DELIMITER))
     return F.when(body == "", F.array().cast("array<string>")).otherwise(
         F.split(body, FIELD_DELIMITER, -1)
     )

@@ -15,7 +15,7 @@ does not re-route every row from the root, with the id cache checkpointed
 into the shared checkpoint folder, and with a larger per-pass statistics
 budget so more nodes are split per pass over the data.  Split statistics are
 aggregated per input partition, so the training rows are kept in about one
-partition per core (see :func:`training_partitions`) rather than in however
+partition per few thousand rows (see :func:`training_partitions`) rather than in however
 many partitions the upstream shuffle produced.
 
 Forest voting.  ``RandomForestClassificationModel.transform`` averages each
@@ -68,15 +68,14 @@ def ml_frame(examples: DataFrame, features_col: str = "features", label_col: str
     return df
 
 
-# Fewest rows worth a partition of their own when training.
-MIN_ROWS_PER_PARTITION = 1000
+# Rows that a partition should hold when training.
+ROWS_PER_PARTITION = 5000
 
 
-def training_partitions(rows: int, parallelism: int) -> int:
-    """About one partition per core, but none smaller than
-    ``MIN_ROWS_PER_PARTITION`` rows: every partition adds a full copy of each
-    node's split statistics to the shuffle of every pass."""
-    return max(1, min(parallelism, -(-rows // MIN_ROWS_PER_PARTITION)))
+def training_partitions(rows: int) -> int:
+    """Partitions in proportion to the rows, whatever the cluster's size.  Smaller
+    ones would each add a full copy of every node's split statistics to each pass."""
+    return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
 def fit_logistic_regression(

@@ -115,7 +115,9 @@ def parse_graded_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFram
         F.col("line_id"), F.col("file_id"), F.col("line_no"), F.col("reason"),
         F.substring(F.col("value"), 1, 200),
     )
-    checked = classified.where(
+    # Filters can't pass a generator, so each line is parsed once, not once per use.
+    once = classified.select(F.inline(F.array(F.struct(*classified.columns))))
+    checked = once.where(
         F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message))
     )
     return _records(checked)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH
-from gradeflow.functions.vectors import clamp_value
+from gradeflow.functions.vectors import count_value
 
 PARAMS_SCHEMA = "label double, n bigint, log_prior double, log_likelihood array<double>"
 KIND = "naive_bayes"
@@ -71,7 +71,7 @@ class NaiveBayesModel:
             dot = None
             for j, w in enumerate(weights):
                 # get() yields null past the end, so a short array never fails.
-                term = F.lit(w) * clamp_value(F.get(features, j))
+                term = F.lit(w) * count_value(F.get(features, j))
                 dot = term if dot is None else dot + term
             score = F.lit(prior) + dot
             candidates.append(
@@ -122,7 +122,7 @@ def class_statistics(
     label_col: str = "label",
 ) -> DataFrame:
     """Per label: ``n`` and the sums of each clamped feature (``s_0..s_{d-1}``)."""
-    sums = [F.sum(clamp_value(F.get(F.col(features_col), j))).alias(f"s_{j}") for j in range(width)]
+    sums = [F.sum(count_value(F.get(F.col(features_col), j))).alias(f"s_{j}") for j in range(width)]
     return examples.groupBy(F.col(label_col).cast("double").alias("label")).agg(
         F.count(F.lit(1)).alias("n"), *sums
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH
-from gradeflow.functions.vectors import usable_features
+from gradeflow.functions.vectors import finite_features, usable_features
 from gradeflow.operators import classifiers as clf
 from gradeflow.operators.naive_bayes import fit_naive_bayes
 from gradeflow.operators.store import (
@@ -77,19 +77,15 @@ def fit_model_set(
 ) -> ModelSet:
     """Fit the requested kinds on ``label, features`` rows.
 
-    Logistic regression and the trees are fitted on the rows whose features
-    are all finite (``pyspark.ml`` refuses NaN and infinity); naive Bayes uses
-    every row, as its formula is defined for them.
+    Every model is fitted on every row; NaN and infinite measures count as 0.
     """
     selected = train.select(F.col("label").cast("double").alias("label"), "features")
     spark = train.sparkSession
     work_root(spark)  # tree learners checkpoint their node-id cache here
     cached = selected.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = clf.training_partitions(cached.count(), spark.sparkContext.defaultParallelism)
+    parts = clf.training_partitions(cached.count())
     rows = cached.coalesce(parts) if parts < cached.rdd.getNumPartitions() else cached
-    # pyspark.ml rejects NaN and infinite feature values when fitting, so its
-    # three learners train on the finite rows; naive Bayes keeps every row.
-    finite = rows.where(~F.exists("features", lambda v: F.isnan(v) | (F.abs(v) == float("inf"))))
+    finite = rows.withColumn("features", finite_features(F.col("features")))
     try:
         models = {}
         if NAIVE_BAYES in kinds:
@@ -119,7 +115,8 @@ def predict_kind(
         return model.transform(df, features_col, prediction_col)
     if kind == RANDOM_FOREST:
         model = forest_vote if forest_vote is not None else model
-    return clf.predict_ml(model, df, prediction_col, features_col)
+    finite = df.withColumn("_finite", finite_features(F.col(features_col)))
+    return clf.predict_ml(model, finite, prediction_col, "_finite").drop("_finite")
 
 
 def prediction_column(kind: str) -> str:

@@ -21,7 +21,7 @@ label_counts AS (SELECT label, count(*) AS n FROM train GROUP BY label),
 totals AS (SELECT sum(n) AS total, count(*) AS labels FROM label_counts),
 feature_sums AS (
     SELECT label, j,
-           sum(CASE WHEN features[j] < 0 THEN 0.0 ELSE features[j] END) AS s
+           sum(CASE WHEN features[j] > 0 AND features[j] < CAST('Infinity' AS DOUBLE) THEN features[j] ELSE 0.0 END) AS s
     FROM train, range(1, 12) AS r(j)
     GROUP BY label, j
 ),
@@ -46,7 +46,7 @@ first_revisions AS (
 ),
 scores AS (
     SELECT s.sample_id, s.measured_at, CAST(s.grade - 1 AS DOUBLE) AS label, m.label AS candidate,
-           any_value(m.log_prior) + sum(m.log_likelihood * CASE WHEN s.x[m.j] < 0 THEN 0.0 ELSE s.x[m.j] END) AS score
+           any_value(m.log_prior) + sum(m.log_likelihood * CASE WHEN s.x[m.j] > 0 AND s.x[m.j] < CAST('Infinity' AS DOUBLE) THEN s.x[m.j] ELSE 0.0 END) AS score
     FROM first_revisions s CROSS JOIN model m
     GROUP BY s.sample_id, s.measured_at, s.grade, m.label
 ),

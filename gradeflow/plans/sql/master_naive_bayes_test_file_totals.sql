@@ -45,7 +45,7 @@ master AS (
 label_counts AS (SELECT label, count(*) AS n FROM master GROUP BY label),
 totals AS (SELECT sum(n) AS total, count(*) AS labels FROM label_counts),
 feature_sums AS (
-    SELECT label, j, sum(CASE WHEN x[j] < 0 THEN 0.0 ELSE x[j] END) AS s
+    SELECT label, j, sum(CASE WHEN x[j] > 0 AND x[j] < CAST('Infinity' AS DOUBLE) THEN x[j] ELSE 0.0 END) AS s
     FROM master, range(1, 12) AS r(j)
     GROUP BY label, j
 ),
@@ -66,7 +66,7 @@ test_lines AS (
 ),
 scores AS (
     SELECT t.line_id, t.file_id, t.label, m.label AS candidate,
-           any_value(m.log_prior) + sum(m.log_likelihood * CASE WHEN t.x[m.j] < 0 THEN 0.0 ELSE t.x[m.j] END) AS score
+           any_value(m.log_prior) + sum(m.log_likelihood * CASE WHEN t.x[m.j] > 0 AND t.x[m.j] < CAST('Infinity' AS DOUBLE) THEN t.x[m.j] ELSE 0.0 END) AS score
     FROM test_lines t CROSS JOIN model m
     WHERE t.reason IS NULL
     GROUP BY t.line_id, t.file_id, t.label, m.label

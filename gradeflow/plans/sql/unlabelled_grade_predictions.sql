@@ -20,7 +20,7 @@ label_counts AS (SELECT label, count(*) AS n FROM train GROUP BY label),
 totals AS (SELECT sum(n) AS total, count(*) AS labels FROM label_counts),
 feature_sums AS (
     SELECT label, j,
-           sum(CASE WHEN features[j] < 0 THEN 0.0 ELSE features[j] END) AS s
+           sum(CASE WHEN features[j] > 0 AND features[j] < CAST('Infinity' AS DOUBLE) THEN features[j] ELSE 0.0 END) AS s
     FROM train, range(1, 12) AS r(j)
     GROUP BY label, j
 ),
@@ -43,7 +43,7 @@ unlabelled AS (
 scores AS (
     SELECT u.sample_id, m.label AS candidate,
            any_value(m.log_prior)
-             + sum(m.log_likelihood * CASE WHEN u.x[m.j] < 0 THEN 0.0 ELSE u.x[m.j] END) AS score
+             + sum(m.log_likelihood * CASE WHEN u.x[m.j] > 0 AND u.x[m.j] < CAST('Infinity' AS DOUBLE) THEN u.x[m.j] ELSE 0.0 END) AS score
     FROM unlabelled u CROSS JOIN model m
     WHERE u.ok
     GROUP BY u.sample_id, m.label

@@ -13,6 +13,7 @@ relative; they are resolved against a ``store_base`` folder.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -38,7 +39,7 @@ from gradeflow.plans.modeling import (
     prediction_column,
     score_with,
 )
-from gradeflow.plans.requests import TRAIN, file_health, train_request_outcomes
+from gradeflow.plans.requests import TRAIN, check_job_requests, train_request_outcomes
 from gradeflow.session import input_signature, new_run_dir, path_exists
 from gradeflow.sources.landing import (
     delivered_files,
@@ -157,16 +158,20 @@ def train_and_validate(
         raise UsageError("usage: train_path validation_path store_root")
     train_path, validation_path, store_arg = argv[0], argv[1], argv[2]
     store_root = resolve_store_root(store_arg, store_base)
-    train = parsed_records(spark, tables_dir, train_path, width)
-    validation = parsed_records(spark, tables_dir, validation_path, width)
-    try:
+    with ExitStack() as held:
+        train, validation = (_held_records(held, spark, tables_dir, path, width) for path in (train_path, validation_path))
         model_set = text_model_set(spark, tables_dir, train_path, train, MODEL_KINDS, width)
         model_set.write_store(spark, store_root)
-        report = _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
-    finally:
-        train.unpersist()
-        validation.unpersist()
-    return report
+        return _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
+
+
+def _held_records(
+    held: ExitStack, spark: SparkSession, tables_dir: str, paths: str | list[str], width: int
+) -> DataFrame:
+    """Parsed records that are released when ``held`` closes, whatever fails in between."""
+    records = parsed_records(spark, tables_dir, paths, width)
+    held.callback(records.unpersist)
+    return records
 
 
 def score_saved_model(
@@ -253,23 +258,6 @@ def records_of_files(
     return records
 
 
-def _naive_bayes_accuracy(
-    spark: SparkSession, tables_dir: str, train_key, train: DataFrame, validation: DataFrame,
-    width: int,
-) -> DataFrame:
-    try:
-        model_set = text_model_set(spark, tables_dir, train_key, train, (NAIVE_BAYES,), width)
-        nb = model_set[NAIVE_BAYES]
-        counts = metrics.accuracy(nb.transform(validation)).collect()[0]
-    finally:
-        train.unpersist()
-        validation.unpersist()
-    return spark.createDataFrame(
-        [(sum(nb.counts), len(nb.labels), counts["n"], counts["correct"], counts["accuracy"])],
-        "train_n bigint, labels int, n bigint, correct bigint, accuracy double",
-    )
-
-
 def naive_bayes_text_accuracy(
     spark: SparkSession,
     tables_dir: str,
@@ -279,26 +267,22 @@ def naive_bayes_text_accuracy(
 ) -> DataFrame:
     """Fit naive Bayes on parsed training text; exact accuracy on validation
     text.  One row: ``train_n, labels, n, correct, accuracy``."""
-    train = parsed_records(spark, tables_dir, train_paths, width)
-    validation = parsed_records(spark, tables_dir, validation_paths, width)
-    return _naive_bayes_accuracy(spark, tables_dir, train_paths, train, validation, width)
-
-
-def clean_files_with_role(spark: SparkSession, tables_dir: str, role: str) -> DataFrame:
-    """The delivered files with ``role`` that hold no bad line."""
-    files = delivered_files(spark, tables_dir).where(F.col("role") == role)
-    health = file_health(spark, tables_dir, files.select("file_id"))
-    return files.join(health, "file_id", "left").where(
-        F.coalesce(F.col("bad_lines"), F.lit(0)) == 0
-    ).select("file_id")
+    with ExitStack() as held:
+        train, validation = (_held_records(held, spark, tables_dir, paths, width) for paths in (train_paths, validation_paths))
+        nb = text_model_set(spark, tables_dir, train_paths, train, (NAIVE_BAYES,), width)[NAIVE_BAYES]
+        counts = metrics.accuracy(nb.transform(validation)).collect()[0]
+    return spark.createDataFrame(
+        [(sum(nb.counts), len(nb.labels), counts["n"], counts["correct"], counts["accuracy"])],
+        "train_n bigint, labels int, n bigint, correct bigint, accuracy double",
+    )
 
 
-def naive_bayes_master_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Naive Bayes from the master training file, checked on every validation
-    file that parses (chosen and read as DataFrames, never listed on the driver)."""
-    train = parsed_records(spark, tables_dir, MASTER_TRAINING_FILE)
-    validation = records_of_files(spark, tables_dir, clean_files_with_role(spark, tables_dir, "validation"))
-    return _naive_bayes_accuracy(spark, tables_dir, MASTER_TRAINING_FILE, train, validation, DEFAULT_WIDTH)
+def naive_bayes_first_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of naive Bayes on the files of the earliest train request that succeeds."""
+    argv = first_successful_train(spark, tables_dir)
+    if argv is None:
+        raise JobFailed("no train request succeeds")
+    return naive_bayes_text_accuracy(spark, tables_dir, argv[0], argv[1])
 
 
 def accuracy_by_file(
@@ -404,33 +388,21 @@ def train_first_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_first_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the earliest successful train request into a store, then score
-    with the first score request naming that store (or the naive Bayes model
-    on the first test file when none does)."""
+    """Train the earliest successful train request into a store, then run the first
+    score request for that store that should succeed.
+
+    Without such a request, naive Bayes scores the validation files of the training
+    run.  The request is chosen beforehand; if it fails, so does the job.
+    """
     argv = first_successful_train(spark, tables_dir)
     if argv is None:
         raise JobFailed("no train request succeeds")
     base = new_run_dir(spark, "stores")
     train_and_validate(spark, tables_dir, argv, base)
-    requests = read_table(spark, tables_dir, JOB_REQUESTS)
-    candidates = (
-        requests.where((F.col("kind") == "score") & (F.size("argv") >= 3))
+    sound = check_job_requests(spark, tables_dir).where("kind = 'score' and status = 'ok'").select("request_id")
+    chosen = (
+        read_table(spark, tables_dir, JOB_REQUESTS).join(sound, "request_id", "left_semi")
         .where(F.try_element_at(F.col("argv"), F.lit(2)) == argv[2])
-        .orderBy("submitted_at", "request_id")
-        .toLocalIterator()
+        .orderBy("submitted_at", "request_id").select("argv").first()
     )
-    for req in candidates:
-        score_argv = list(req["argv"])
-        try:
-            return score_saved_model(spark, tables_dir, score_argv, base)
-        except JobFailed:
-            continue
-    test_files = (r["path"] for r in delivered_files(spark, tables_dir)
-                  .where(F.col("role") == "test").orderBy("path").toLocalIterator())
-    for path in test_files:
-        try:
-            return score_saved_model(spark, tables_dir, ["1", argv[2], path], base)
-        except JobFailed:
-            continue
-    raise JobFailed("no test file parses")
-
+    return score_saved_model(spark, tables_dir, list(chosen["argv"]) if chosen else ["1", argv[2], argv[1]], base)

@@ -24,10 +24,11 @@ from gradeflow.sources.tables import SAMPLE_FILES, SAMPLE_LINES, read_table
 def distinct_lines(sample_lines: DataFrame) -> DataFrame:
     """Collapse replayed copies (equal ``line_id``) and drop the trailing CR.
 
-    The dedup shuffles on ``line_id``, a near-unique key, so a file that holds a
-    large share of all lines still spreads evenly over the tasks.
+    Copies are equal in every column, so whole rows are compared: that hashes
+    without sorting, lets filters on the text run first, and spreads a file that
+    holds a large share of all lines evenly over the tasks.
     """
-    return sample_lines.dropDuplicates(["line_id"]).withColumn(
+    return sample_lines.distinct().withColumn(
         "value", strip_line_break(F.col("value"))
     )
 

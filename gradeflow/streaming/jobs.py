@@ -6,9 +6,8 @@ output with ``foreachBatch`` into one sub-folder per micro-batch
 (``batch_id=<n>``), overwritten if the batch is replayed after a failure.
 A restart from the checkpoint therefore neither loses nor duplicates rows.
 
-* Replayed copies of a line or sample are identical, including their
-  arrival time, so ``dropDuplicatesWithinWatermark`` on an arrival-time
-  watermark removes them with bounded state.
+* Replayed copies of a line or sample are removed by their id, whenever they
+  come; the state store holds one id per row.
 * Running totals (per file, per hour) are small aggregates kept in the state
   store and written in full after each batch.
 * The current-samples table is merge-on-read: each batch appends the newest
@@ -16,8 +15,7 @@ A restart from the checkpoint therefore neither loses nor duplicates rows.
   revision per sample over all batches, so a lower revision arriving later
   never replaces a higher one.
 
-Input streams are expected in arrival-time order, as a landing area delivers
-them; watermarks only bound state, they never drop rows that arrive in order.
+Rows may arrive in any order and any time late: no job drops a row for that.
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH, strip_line_break
-from gradeflow.functions.times import as_instants, hour_start, instant
+from gradeflow.functions.times import as_instants, hour_start
 from gradeflow.functions.vectors import usable_features
 from gradeflow.operators import ingest
 from gradeflow.operators import samples as smp
@@ -75,12 +73,13 @@ def _start(
     return writer.start()
 
 
-def _without_replays(rows: DataFrame, key: str, time_col: str, delay: str) -> DataFrame:
-    """Drop replayed copies (same key, same time) with state bounded by a
-    watermark on ``time_col``."""
-    timed = rows.withColumn("_event_time", instant(rows, time_col))
-    deduped = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark([key])
-    return deduped.drop("_event_time")
+def _without_replays(rows: DataFrame, key: str) -> DataFrame:
+    """Drop replayed copies (same key), however late rows or copies arrive.
+
+    The state is one key per row ever seen.  A watermark would bound it, but would
+    also lose every row that comes later than it allows.
+    """
+    return rows.dropDuplicates([key])
 
 
 # --- current samples -------------------------------------------------------
@@ -121,11 +120,10 @@ def parse_lines(
     quarantine: str,
     checkpoint: str,
     width: int = DEFAULT_WIDTH,
-    replay_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse arriving lines into a records table and a quarantine table."""
-    distinct = _without_replays(lines, "line_id", "received_at", replay_window).withColumn(
+    distinct = _without_replays(lines, "line_id").withColumn(
         "value", strip_line_break(F.col("value"))
     )
 
@@ -160,14 +158,13 @@ def score_lines(
     checkpoint: str,
     role: str = "test",
     width: int = DEFAULT_WIDTH,
-    replay_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score arriving lines of files with ``role`` with a model loaded once
     for the run; good records' predictions are appended, bad lines go to
     quarantine."""
     chosen = _files_with_role(lines, files, role)
-    distinct = _without_replays(chosen, "line_id", "received_at", replay_window).withColumn(
+    distinct = _without_replays(chosen, "line_id").withColumn(
         "value", strip_line_break(F.col("value"))
     )
     spark = lines.sparkSession
@@ -200,13 +197,12 @@ def accuracy_by_file(
     checkpoint: str,
     role: str = "test",
     width: int = DEFAULT_WIDTH,
-    replay_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running good/bad/correct counts per file with naive Bayes; the whole
     (small) table of totals is rewritten after each batch."""
     chosen = _files_with_role(lines, files, role)
-    distinct = _without_replays(chosen, "line_id", "received_at", replay_window).withColumn(
+    distinct = _without_replays(chosen, "line_id").withColumn(
         "value", strip_line_break(F.col("value"))
     )
     parsed = ingest.classify_lines(distinct, width)
@@ -250,7 +246,7 @@ def accuracy_by_hour(
         & (smp.split_of(F.col("sample_id")) == smp.HOLDOUT)
         & on_time
     )
-    distinct = _without_replays(counted, "sample_id", "measured_at", late_after)
+    distinct = _without_replays(counted, "sample_id")
     label = (F.col("grade") - 1).cast("double")
     scored = distinct.withColumn("hit", model.prediction(F.col("x")) == label)
     hourly = scored.groupBy(hour_start(F.col("measured_at")).alias("window_start")).agg(

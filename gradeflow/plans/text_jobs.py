@@ -34,6 +34,7 @@ from gradeflow.operators.store import (
 from gradeflow.plans.modeling import (
     ModelSet,
     fit_model_set,
+    held_set,
     load_for_prediction,
     predict_kind,
     prediction_column,
@@ -128,7 +129,7 @@ def text_model_set(
         tuple([train_paths] if isinstance(train_paths, str) else train_paths),
         width,
     )
-    entry = _TEXT_SETS.setdefault(key, ModelSet({}, width))
+    entry = held_set(_TEXT_SETS, key, width)
     missing = tuple(k for k in kinds if k not in entry.models)
     if missing:
         entry.models.update(fit_model_set(train, width, missing).models)
@@ -161,8 +162,15 @@ def train_and_validate(
     with ExitStack() as held:
         train, validation = (_held_records(held, spark, tables_dir, path, width) for path in (train_path, validation_path))
         model_set = text_model_set(spark, tables_dir, train_path, train, MODEL_KINDS, width)
-        model_set.write_store(spark, store_root)
-        return _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
+        return store_and_report(spark, model_set, validation, store_root)
+
+
+def store_and_report(
+    spark: SparkSession, model_set: ModelSet, validation: DataFrame, store_root: str
+) -> DataFrame:
+    """Replace the store's model folders and report each model's accuracy."""
+    model_set.write_store(spark, store_root)
+    return _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
 
 
 def _held_records(
@@ -188,14 +196,24 @@ def score_saved_model(
     """
     if len(argv) < 3:
         raise UsageError("usage: model_type store_root test_path")
-    model_type = parse_model_type(argv[0])
+    root = resolve_store_root(argv[1], store_base)
+    kind = stored_kind(spark, argv[0], root)
+    return score_records(spark, kind, root, parsed_records(spark, tables_dir, argv[2], width))
+
+
+def stored_kind(spark: SparkSession, model_type_arg: str, root: str) -> str:
+    """The model kind that a type argument selects; fails unless the store holds it."""
+    model_type = parse_model_type(model_type_arg)
     if model_type is None:
-        raise JobFailed(f"model type is not an integer: {argv[0]!r}")
+        raise JobFailed(f"model type is not an integer: {model_type_arg!r}")
     kind = kind_for_type(model_type)
-    root = resolve_store_root(argv[1], store_base)
     if not path_exists(spark, model_path(root, kind)):
         raise JobFailed(f"no stored model at {model_path(root, kind)}")
-    records = parsed_records(spark, tables_dir, argv[2], width)
+    return kind
+
+
+def score_records(spark: SparkSession, kind: str, root: str, records: DataFrame) -> DataFrame:
+    """Count and accuracy of one stored model on persisted records, which are released."""
     try:
         model = load_for_prediction(spark, kind, root)
         scored = predict_kind(spark, kind, model, records, "prediction", forest_vote=model)
@@ -218,8 +236,8 @@ def run_job_requests(
 
     Requests with fewer than 3 arguments do nothing (``usage``).  A failed
     train request leaves its store as it was.  A score request needs a store
-    root written by an earlier successful train request.  Training runs on
-    the same unchanged files share one fit.
+    root written by an earlier successful train request.  Training runs that
+    follow each other on the same unchanged files share one fit.
     """
     store_base = store_base or new_run_dir(spark, "stores")
     requests = read_table(spark, tables_dir, JOB_REQUESTS).orderBy("submitted_at", "request_id")
@@ -252,7 +270,12 @@ def records_of_files(
 ) -> DataFrame:
     """Strictly parsed records (``features``) of the files in ``files``,
     persisted; raises :class:`JobFailed` on a bad line."""
-    lines = lines_for_files(spark, tables_dir, files.select("file_id"))
+    return persisted_records(lines_for_files(spark, tables_dir, files.select("file_id")), width)
+
+
+def persisted_records(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Strictly parsed records (``features``) of ``lines``, persisted; raises
+    :class:`JobFailed` on a bad line."""
     records = ingest.parse_graded_lines(lines, width).withColumnRenamed("x", "features")
     _materialize(records)
     return records

@@ -98,10 +98,11 @@ def lines_for_path(spark: SparkSession, tables_dir: str, requested: str) -> Data
 def lines_from_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of real delimited text files, in the Lines shape.
 
-    ``file_id`` is a hash of the file's path; text files carry no line numbers,
-    so ``line_no`` is null and ``line_id`` is a unique id for the run.
+    A folder stands for all files under it.  ``file_id`` is a hash of the file's
+    path; text files carry no line numbers, so ``line_no`` is null and ``line_id``
+    is a unique id for the run.
     """
-    raw = spark.read.text(paths).select(
+    raw = spark.read.text(paths, recursiveFileLookup=True).select(
         "value", F.col("_metadata.file_path").alias("path")
     )
     return raw.select(

@@ -78,6 +78,20 @@ def training_partitions(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
+# Rows that a forest is fitted on at most, give or take chance.  500 deep trees on
+# this many rows have some 15 million nodes, which pyspark.ml keeps on the driver.
+FOREST_ROWS = 50_000
+
+
+def bounded_rows(examples: DataFrame, n_rows: int, limit: int) -> DataFrame:
+    """About ``limit`` of ``n_rows`` examples, chosen by a hash of their values;
+    all of them if there are no more than that."""
+    if n_rows <= limit:
+        return examples
+    share = F.pmod(F.xxhash64("label", "features"), F.lit(1 << 30)) / float(1 << 30)
+    return examples.where(share < limit / n_rows).coalesce(training_partitions(limit))
+
+
 def fit_logistic_regression(
     examples: DataFrame, max_iter: int = 100, tol: float = 1e-6
 ) -> LogisticRegressionModel:

@@ -69,21 +69,34 @@ class ModelSet:
             )
 
 
+def held_set(sets: dict, key: tuple, width: int) -> ModelSet:
+    """The model set kept for ``key``.  Sets of other inputs are let go first, as
+    each may hold a whole forest on the driver."""
+    if key not in sets:
+        sets.clear()
+        sets[key] = ModelSet({}, width)
+    return sets[key]
+
+
 def fit_model_set(
     train: DataFrame,
     width: int = DEFAULT_WIDTH,
     kinds: tuple[str, ...] = MODEL_KINDS,
     num_trees: int = clf.FOREST_TREES,
+    forest_rows: int = clf.FOREST_ROWS,
 ) -> ModelSet:
     """Fit the requested kinds on ``label, features`` rows.
 
-    Every model is fitted on every row; NaN and infinite measures count as 0.
+    NaN and infinite measures count as 0.  Every model is fitted on every row,
+    but for the forest: its nodes grow with the rows and stay on the driver, so
+    beyond about ``forest_rows`` rows it is fitted on a sample of that size.
     """
     selected = train.select(F.col("label").cast("double").alias("label"), "features")
     spark = train.sparkSession
     work_root(spark)  # tree learners checkpoint their node-id cache here
     cached = selected.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = clf.training_partitions(cached.count())
+    n_rows = cached.count()
+    parts = clf.training_partitions(n_rows)
     rows = cached.coalesce(parts) if parts < cached.rdd.getNumPartitions() else cached
     finite = rows.withColumn("features", finite_features(F.col("features")))
     try:
@@ -95,7 +108,8 @@ def fit_model_set(
         if DECISION_TREE in kinds:
             models[DECISION_TREE] = clf.fit_decision_tree(finite)
         if RANDOM_FOREST in kinds:
-            models[RANDOM_FOREST] = clf.fit_random_forest(finite, num_trees=num_trees)
+            sample = clf.bounded_rows(finite, n_rows, forest_rows)
+            models[RANDOM_FOREST] = clf.fit_random_forest(sample, num_trees=num_trees)
     finally:
         cached.unpersist()
     return ModelSet({k: models[k] for k in MODEL_KINDS if k in models}, width)
@@ -178,6 +192,8 @@ def load_for_prediction(spark: SparkSession, kind: str, root: str):
     if held is None or held[0] != signature:
         _LOADED.pop(key, None)
         if kind == RANDOM_FOREST:
+            for other in [k for k in _LOADED if k[1] == RANDOM_FOREST]:
+                del _LOADED[other]  # one forest at a time on the driver
             model = clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
         else:
             model = load_model(spark, kind, path)

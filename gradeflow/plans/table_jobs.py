@@ -32,13 +32,15 @@ from gradeflow.operators.store import (
 from gradeflow.plans.modeling import (
     ModelSet,
     fit_model_set,
+    held_set,
     load_for_prediction,
     predict_kind,
     predict_usable,
     prediction_column,
     score_with,
 )
-from gradeflow.session import input_signature, new_run_dir, path_exists
+from gradeflow.session import input_signature, new_run_dir
+from gradeflow.sources.versions import read_version, write_version
 from gradeflow.sources.tables import GRADE_SCALE, GRADED_SAMPLES, read_table, table_path
 
 _SETS: dict = {}
@@ -70,7 +72,7 @@ def table_model_set(
     """
     sig = input_signature(spark, table_path(tables_dir, GRADED_SAMPLES))
     key = (spark.sparkContext.applicationId, "table", sig, width)
-    entry = _SETS.setdefault(key, ModelSet({}, width))
+    entry = held_set(_SETS, key, width)
     missing = tuple(k for k in kinds if k not in entry.models)
     if missing:
         train = _split(examples(spark, tables_dir, width), smp.TRAIN)
@@ -163,17 +165,13 @@ def upsert_latest_samples(
     """Merge the sample table into a current-samples table at ``table``.
 
     An existing table is merged with the incoming rows by ``sample_id`` (the
-    highest revision wins); the merged result is checkpointed so the table
-    can be rewritten in place.
+    highest revision wins) and written as the table's next version.
     """
     table = table or new_run_dir(spark, "current-samples")
     updates = read_table(spark, tables_dir, GRADED_SAMPLES)
-    if path_exists(spark, table):
-        merged = smp.merge_latest(spark.read.parquet(table), updates).checkpoint()
-    else:
-        merged = smp.latest_samples(updates)
-    merged.write.mode("overwrite").parquet(table)
-    return as_instants(spark.read.parquet(table), "measured_at", "received_at")
+    current = read_version(spark, table)
+    merged = smp.latest_samples(updates) if current is None else smp.merge_latest(current, updates)
+    return as_instants(write_version(merged, table), "measured_at", "received_at")
 
 
 def clamp_negative_features(spark: SparkSession, tables_dir: str) -> DataFrame:

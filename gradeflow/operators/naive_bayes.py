@@ -22,7 +22,6 @@ the label itself, never its position in the model's label list.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -34,7 +33,10 @@ from gradeflow.functions.vectors import count_value
 
 PARAMS_SCHEMA = "label double, n bigint, log_prior double, log_likelihood array<double>"
 KIND = "naive_bayes"
-FORMAT_VERSION = 1
+STORED_SCHEMA = (
+    "kind string, num_features int, smoothing double, labels array<double>, counts array<bigint>, "
+    "log_prior array<double>, log_likelihood array<array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -86,32 +88,27 @@ class NaiveBayesModel:
         return df.withColumn(prediction_col, self.prediction(F.col(features_col)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write ``path/params`` (Parquet) and ``path/metadata`` (JSON text)."""
-        meta = {
-            "kind": KIND,
-            "version": FORMAT_VERSION,
-            "num_features": self.num_features,
-            "smoothing": self.smoothing,
-            "labels": list(self.labels),
-        }
-        self.params(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{path}/metadata")
+        """Write the model as one Parquet row at ``path``.
+
+        The one write replaces everything the folder held, so nothing of an
+        earlier model stays behind.
+        """
+        row = (KIND, self.num_features, self.smoothing, list(self.labels), list(self.counts),
+               list(self.log_prior), [list(w) for w in self.log_likelihood])
+        spark.createDataFrame([row], STORED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-        if meta.get("kind") != KIND:
+        row = spark.read.schema(STORED_SCHEMA).parquet(path).first()
+        if row is None or row["kind"] != KIND:
             raise ValueError(f"{path} does not hold a naive Bayes model")
-        rows = spark.read.parquet(f"{path}/params").orderBy("label").collect()
         return cls(
-            labels=tuple(r["label"] for r in rows),
-            counts=tuple(r["n"] for r in rows),
-            log_prior=tuple(r["log_prior"] for r in rows),
-            log_likelihood=tuple(tuple(r["log_likelihood"]) for r in rows),
-            num_features=int(meta["num_features"]),
-            smoothing=float(meta["smoothing"]),
+            labels=tuple(row["labels"]),
+            counts=tuple(row["counts"]),
+            log_prior=tuple(row["log_prior"]),
+            log_likelihood=tuple(tuple(w) for w in row["log_likelihood"]),
+            num_features=row["num_features"],
+            smoothing=row["smoothing"],
         )
 
 

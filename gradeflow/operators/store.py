@@ -24,7 +24,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators.naive_bayes import NaiveBayesModel
-from gradeflow.session import path_exists
+from gradeflow.session import list_children, path_exists
 
 LOGISTIC_REGRESSION = "logistic_regression"
 NAIVE_BAYES = "naive_bayes"
@@ -109,8 +109,17 @@ def describe_model_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def copy_model(spark: SparkSession, kind: str, source: str, target: str):
-    """Copy a stored model by loading it and saving it under ``target``."""
-    model = load_model(spark, kind, source)
-    save_model(spark, kind, model, target)
-    return model
+def copy_model(spark: SparkSession, kind: str, source: str, target: str) -> None:
+    """Copy a stored model to ``target``, replacing a model of the same kind there.
+
+    Spark copies the stored rows as they are; no model is built on the driver.
+    """
+    if kind == NAIVE_BAYES:
+        spark.read.parquet(source).write.mode("overwrite").parquet(target)
+        return
+    for part in list_children(spark, source):
+        rows, out = f"{source}/{part}", f"{target}/{part}"
+        if part == "metadata":
+            spark.read.text(rows).coalesce(1).write.mode("overwrite").text(out)
+        else:
+            spark.read.parquet(rows).write.mode("overwrite").parquet(out)

@@ -12,6 +12,7 @@ from gradeflow.operators.store import (
     RANDOM_FOREST,
     describe_model_store,
     kind_for_type,
+    model_path,
     replace_model_store,
 )
 from gradeflow.plans.modeling import (
@@ -21,6 +22,7 @@ from gradeflow.plans.modeling import (
     predict_kind,
     score_with,
 )
+from gradeflow.plans.text_jobs import REPORT_SCHEMA, promote_best_model
 from tests.test_classifiers import conflicting
 
 
@@ -65,6 +67,29 @@ def test_replace_store_keeps_other_files_and_round_trips(spark, scratch):
     assert described["rndfModel"]["num_trees"] == 5
 
 
+def test_promoted_model_replaces_the_served_one_and_predicts_as_the_stored_one(spark, scratch):
+    data = conflicting(spark, 300)
+    old = fit_model_set(data.where("sample_id < 50"), width=3, num_trees=2)
+    new = fit_model_set(data, width=3, num_trees=3)
+    old.write_store(spark, f"{scratch}/serving")
+    new.write_store(spark, f"{scratch}/store")
+    with open(f"{scratch}/serving/nbModel/left-over.txt", "w") as fh:
+        fh.write("a file of an earlier model")
+    for kind in new.models:
+        report = spark.createDataFrame(
+            [(k, 10, 9 if k == kind else 5, 0.9 if k == kind else 0.5) for k in new.models], REPORT_SCHEMA)
+        row = promote_best_model(spark, report, f"{scratch}/store", f"{scratch}/serving").first()
+        assert (row["model"], row["accuracy"], row["target"]) == (kind, 0.9, model_path(f"{scratch}/serving", kind))
+        got = [
+            predict_kind(spark, kind, model, data, "p", forest_vote=model).select("sample_id", "p").orderBy("sample_id").collect()
+            for model in (load_for_prediction(spark, kind, f"{scratch}/{root}") for root in ("store", "serving"))
+        ]
+        assert got[0] == got[1], kind
+    assert not os.path.exists(f"{scratch}/serving/nbModel/left-over.txt")
+    served = {r["folder"]: r["num_trees"] for r in describe_model_store(spark, f"{scratch}/serving").collect()}
+    assert served["rndfModel"] == 3
+
+
 def test_non_finite_training_rows_do_not_stop_the_fit(spark):
     # Made-up rows: a NaN and an infinite measure among ordinary ones.
     rows = [(float(i % 3), [float(i % 5), float(i % 7)]) for i in range(60)]

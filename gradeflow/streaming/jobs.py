@@ -13,7 +13,8 @@ A restart from the checkpoint therefore neither loses nor duplicates rows.
 * The current-samples table is merge-on-read: each batch appends the newest
   revision it saw per sample, and reading the table keeps the highest
   revision per sample over all batches, so a lower revision arriving later
-  never replaces a higher one.
+  never replaces a higher one.  Every so many batches the merged table is
+  written as a base, which bounds what a read has to merge.
 
 Rows may arrive in any order and any time late: no job drops a row for that.
 """
@@ -33,7 +34,7 @@ from gradeflow.functions.vectors import usable_features
 from gradeflow.operators import ingest
 from gradeflow.operators import samples as smp
 from gradeflow.plans.modeling import predict_kind
-from gradeflow.session import path_exists
+from gradeflow.session import list_children, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -46,11 +47,12 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows written by a job's batches (``schema`` when there are none yet)."""
+def read_batches(spark: SparkSession, root: str, schema: str, after: int = -1) -> DataFrame:
+    """All rows written by a job's batches, or by those ``after`` one of them
+    (``schema`` when there are none yet)."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).drop(BATCH_COLUMN)
+    return spark.read.parquet(root).where(F.col(BATCH_COLUMN) > after).drop(BATCH_COLUMN)
 
 
 def _start(
@@ -91,21 +93,44 @@ SAMPLES_SCHEMA = (
 
 
 def upsert_samples(
-    samples: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    samples: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+    merge_every: int = 20,
 ) -> StreamingQuery:
-    """Keep the current-samples table at ``table`` up to date from a stream."""
+    """Keep the current-samples table at ``table`` up to date from a stream.
+
+    Every ``merge_every`` batches, the table so far is written as a new base;
+    reading it then merges the base with the few batches that came after.
+    Older bases and batches stay for whoever still reads them.  A table belongs
+    to one checkpoint.
+    """
+    spark = samples.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(smp.latest_samples(batch), f"{table}/changes", batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            # A batch that is run again must not read the base that it replaces.
+            _write_batch(_merged_samples(spark, table, batch_id), f"{table}/base", batch_id)
 
     return _start(samples, handle, checkpoint, available_now)
 
 
+def _merged_samples(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Highest revision per sample, from the newest complete base (of a batch
+    ``before`` the given one) and the batches after it."""
+    bases = sorted(int(name.split("=")[1]) for name in list_children(spark, f"{table}/base")
+                   if name.startswith(f"{BATCH_COLUMN}="))
+    for base in reversed(bases):
+        path = _batch_path(f"{table}/base", base)
+        if (before is None or base < before) and path_exists(spark, f"{path}/_SUCCESS"):
+            changes = read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA, after=base)
+            return smp.latest_samples(spark.read.parquet(path).unionByName(changes))
+    return smp.latest_samples(read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA))
+
+
 def current_samples(spark: SparkSession, table: str) -> DataFrame:
     """The current-samples table: highest revision per sample over all batches,
     with its times presented as instants."""
-    latest = smp.latest_samples(read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA))
-    return as_instants(latest, "measured_at", "received_at")
+    return as_instants(_merged_samples(spark, table), "measured_at", "received_at")
 
 
 # --- parsing lines ---------------------------------------------------------

@@ -1,7 +1,10 @@
 """Streaming jobs: results after stops and restarts equal the batch results."""
 
+import os
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gradeflow.operators import ingest
@@ -82,11 +85,41 @@ def test_upsert_samples_stream_equals_batch(spark, scratch):
     rows.sort(key=lambda r: r[4])
     run_in_drops(
         spark, rows, SAMPLES, f"{scratch}/landing",
-        lambda src: jobs.upsert_samples(src, f"{scratch}/current", f"{scratch}/ck"),
+        lambda src: jobs.upsert_samples(src, f"{scratch}/current", f"{scratch}/ck", merge_every=2),
     )
     got = jobs.current_samples(spark, f"{scratch}/current")
     want = smp.latest_samples(spark.createDataFrame(rows, SAMPLES))
     assert sorted(got.collect()) == sorted(want.collect())
+    # The base stands in for the batches before it: a made-up revision put there isn't read.
+    assert os.path.exists(f"{scratch}/current/base/batch_id=1/_SUCCESS")
+    spark.createDataFrame([(0, 99, "lab", T0, T0, x, 5)], SAMPLES).write.mode("overwrite").parquet(
+        f"{scratch}/current/changes/batch_id=0")
+    assert sorted(jobs.current_samples(spark, f"{scratch}/current").collect()) == sorted(want.collect())
+
+
+def test_parse_lines_resumes_a_batch_stopped_between_its_two_writes(spark, scratch, monkeypatch):
+    rows = line_rows()
+    spark.createDataFrame(rows, LINES).write.parquet(f"{scratch}/landing")
+
+    def run():
+        source = spark.readStream.schema(LINES).parquet(f"{scratch}/landing")
+        jobs.parse_lines(source, f"{scratch}/records", f"{scratch}/quarantine", f"{scratch}/ck").awaitTermination()
+
+    def stop(_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.ingest, "quarantined", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert os.path.exists(f"{scratch}/records") and not os.path.exists(f"{scratch}/quarantine")
+    run()
+    classified = ingest.classify_lines(distinct_lines(spark.createDataFrame(rows, LINES)))
+    for folder, schema, want in (
+        ("records", jobs.RECORDS_SCHEMA, ingest.good_records(classified)),
+        ("quarantine", jobs.QUARANTINE_SCHEMA, ingest.quarantined(classified)),
+    ):
+        assert sorted(jobs.read_batches(spark, f"{scratch}/{folder}", schema).collect()) == sorted(want.collect())
 
 
 def _model(spark):

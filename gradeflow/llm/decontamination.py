@@ -1,10 +1,10 @@
 """Find benchmark items inside training texts, edited copies included.
 
-Runs of three words seed the search.  Of every few consecutive runs of an item
-the one that is rarest in the whole corpus is looked up, so each part of an item
-has a seed, however common its words.  Around each seed the item is aligned with
-the text (Smith-Waterman: local, with insertions and deletions), and the best
-score decides.
+Runs of three words seed the search.  Every run of an item is looked up, so a copy
+is seen wherever three words in a row are intact, however common they are.  Places
+that share too few words with the item to reach the score are passed over; around
+the others the item is aligned with the text (Smith-Waterman: local, with insertions
+and deletions), and the best score decides.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from gradeflow.llm.words import slices, split_words, window_hashes, windows_inside
 
 SEED_WORDS = 3
-#: Of so many consecutive runs the rarest becomes a seed.
-SEED_SPACING = 4
 MATCH, MISS, GAP = 2, -1, -1
 #: Share of an item's own score, or score of a run of so many words, that makes a leak.
 LEAST_SHARE = 0.5
@@ -96,42 +94,13 @@ def _runs(items: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np
     return each, window_hashes(words.hashes, SEED_WORDS)[inside], owner, places - words.bounds[owner]
 
 
-def _run_counts(documents: DataFrame, runs: np.ndarray) -> np.ndarray:
-    """How often each of the (sorted, distinct) runs occurs in all texts."""
-    wanted = Seeds(runs, runs, runs)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted.runs), np.int64)
-        for batch in batches:
-            for lo, hi in slices(batch.column(0)):
-                words = split_words(batch.column(0).slice(lo, hi - lo), lower=True)
-                hashes = window_hashes(words.hashes, SEED_WORDS)[windows_inside(words, SEED_WORDS)]
-                total += np.bincount(wanted.find(hashes)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["run", "n"])
-
-    counts = documents.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(runs), np.int64)
-    out[counts["run"].to_numpy()] = counts["n"].to_numpy()
-    return out
-
-
-def _rarest(counts: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Places of the rarest run of each ``SEED_SPACING`` consecutive runs of one item."""
-    picked = []
-    for item in np.unique(owner):
-        own = np.flatnonzero(owner == item)
-        size = min(SEED_SPACING, len(own))
-        picked.append(own[np.lib.stride_tricks.sliding_window_view(counts[own], size).argmin(1) + np.arange(len(own) - size + 1)])
-    return np.unique(np.concatenate(picked)) if picked else np.zeros(0, np.int64)
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every (document, item) pair whose alignment is good enough, with its spans.
 
     ``score`` is the share of the item's own score; the spans count words from 0,
     ends excluded.  Items of fewer than three words, and null or empty texts on
-    either side, match nothing.  Repeated items are each reported.
+    either side, match nothing; nor do copies without three intact words in a row.
+    Repeated items are each reported.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first()["n"]
     passes = math.ceil(size / ITEM_BYTES) or 1
@@ -145,9 +114,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _find_leaks(documents: DataFrame, items: pa.Table) -> DataFrame:
     each, hashes, owner, places = _runs(items)
-    runs, which = np.unique(hashes, return_inverse=True)
-    seeds = _rarest(_run_counts(documents, runs)[which], owner)
-    seeds = seeds[np.argsort(hashes[seeds], kind="stable")]
+    seeds = np.argsort(hashes, kind="stable")
     wanted = items["item_id"].to_pylist(), each, Seeds(hashes[seeds], owner[seeds], places[seeds])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,20 +133,26 @@ def _leaks_in(texts: pa.Array, item_ids: list[int], items: list[np.ndarray], see
     words = split_words(texts, lower=True)
     inside = np.flatnonzero(windows_inside(words, SEED_WORDS))
     at, seed = seeds.find(window_hashes(words.hashes, SEED_WORDS)[inside])
-    at = inside[at]
+    order = np.argsort(seeds.items[seed], kind="stable")
+    at, seed = inside[at[order]], seed[order]
     doc = np.searchsorted(words.bounds, at, side="right") - 1
     best: dict[tuple[int, int], tuple] = {}
-    for item in np.unique(seeds.items[seed]):
-        own, size = seeds.items[seed] == item, len(items[item])
+    found, begins = np.unique(seeds.items[seed], return_index=True)
+    for item, begin, end in zip(found, begins, np.append(begins, len(seed))[1:], strict=True):
+        own, size = slice(begin, end), len(items[item])
+        least = min(LEAST_SHARE * MATCH * size, MATCH * LEAST_WORDS)
         # Where the item would start; starts in one cell share a window that holds them all.
-        cell = np.unique(np.stack([doc[own], (at[own] - seeds.places[seed[own]] - words.bounds[doc[own]]) // size], 1), axis=0)
-        first = words.bounds[cell[:, 0]] + (cell[:, 1] - 1) * size + size // 2
-        place = first[:, None] + np.arange(3 * size)
-        there = (place >= words.bounds[cell[:, 0]][:, None]) & (place < words.bounds[cell[:, 0] + 1][:, None])
-        windows = np.where(there, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], np.uint64(0))
-        for lo in range(0, len(cell), step := max(1, 4_000_000 // (3 * size * size))):
-            for (owner, _), start, (score, a, b, c, d) in zip(cell[lo:lo + step], first[lo:lo + step], align(items[item], windows[lo:lo + step]), strict=True):
-                if score >= min(LEAST_SHARE * MATCH * size, MATCH * LEAST_WORDS):
+        cells = np.unique(np.stack([doc[own], (at[own] - seeds.places[seed[own]] - words.bounds[doc[own]]) // size], 1), axis=0)
+        for lo in range(0, len(cells), step := max(1, 4_000_000 // (3 * size * size))):
+            cell = cells[lo:lo + step]
+            first = words.bounds[cell[:, 0]] + (cell[:, 1] - 1) * size + size // 2
+            place = first[:, None] + np.arange(3 * size)
+            there = (place >= words.bounds[cell[:, 0]][:, None]) & (place < words.bounds[cell[:, 0] + 1][:, None])
+            windows = np.where(there, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], np.uint64(0))
+            # No alignment scores more than all words of the window that the item has, too.
+            enough = np.flatnonzero(MATCH * np.isin(windows, items[item]).sum(1) >= least)
+            for (owner, _), start, (score, a, b, c, d) in zip(cell[enough], first[enough], align(items[item], windows[enough]), strict=True):
+                if score >= least:
                     base = int(start - words.bounds[owner])
                     row = (int(owner), item_ids[item], score / (MATCH * size), base + a, base + b, c, d)
                     key = (int(owner), int(item))

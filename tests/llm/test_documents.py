@@ -109,6 +109,18 @@ def test_leaks_are_found_when_copied_or_edited(spark):
     assert {(r["start_word"], r["end_word"], r["score"]) for r in rows if r["doc_id"] == 1} == {(300, 340, 1.0)}
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_leaks_are_found_with_an_edit_every_few_words(spark, every):
+    """Made-up items; exact copies of them make the intact runs more common than the broken ones."""
+    items = {i: words(30, 20 + i, 10_000) for i in range(10)}
+    docs = dict(items)
+    for i, item in items.items():
+        docs[100 + i] = words(50, 40 + i, 10_000) + " " + " ".join("new" if j % every == every - 1 else w for j, w in enumerate(item.split()))
+    rows = decontamination.find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                      spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(d, i) for i in items for d in (i, 100 + i)}
+
+
 def test_notices_are_found_with_their_place(spark):
     rows = [(1, "a b Released under the MIT License. c"), (2, "licensed under the Apache License, Version 2.0."), (3, "the license of a car"), (4, None), (5, "")]
     found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -5,16 +5,20 @@
    Registers of two sets agree about as often as the sets overlap.
 2. Bands of registers are bucket keys.  Every member of a bucket points to the
    bucket's first document; documents that hang together this way are a cluster.
+   Different documents with common boilerplate can form a large one, so within the
+   buckets of large clusters registers are compared, and only alike ones stay together.
 3. Within a cluster, the likelihood of the registers of two sets screens pairs,
    and the whole shingle sets decide.
 
-Documents with equal sets are handled as one.  Clusters are worked on in blocks of
-bounded size, so a huge group of copies is neither gathered nor paired off.
+Documents with equal sets are handled as one.  Buckets and clusters are cut into
+blocks.  Who is tied to the first document needn't be compared with others that are,
+so a huge group of copies isn't paired off; the others meet every block, a block of
+them at a time, so no piece of work grows with the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,7 @@ BANDS, ROWS = 32, 6
 BASE, RATE = 1.001, 20.0
 #: Pairs whose most likely similarity is this much below the wanted one aren't verified (over five standard errors).
 SCREEN = 0.2
+#: Documents that a block has, about; two blocks at most are held at a time.
 BLOCK = 1024
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -91,25 +96,52 @@ def _sketch(size: int):
                 digest = np.zeros((hi - lo, 2), np.uint64)
                 for k, mixed in enumerate((mix(hashes), mix(hashes ^ np.uint64(0x5BF03635)))):
                     digest[full, k] = np.add.reduceat(mixed, bounds[full]) if len(full) else 0
-                rows = registers(hashes, bounds).reshape(hi - lo, BANDS, ROWS).astype(np.uint64)
+                values = registers(hashes, bounds)
+                low = pa.py_buffer(values.astype(np.uint8).tobytes())
+                ends = pa.py_buffer((np.arange(hi - lo + 1) * len(_FACTORS)).astype(np.int32).tobytes())
+                rows = values.reshape(hi - lo, BANDS, ROWS).astype(np.uint64)
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (hi - lo, BANDS))
                 for k in range(ROWS):
                     keys = mix(keys * np.uint64(65_537) + rows[:, :, k])
                 bands = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(n > 0, BANDS, 0))]), pa.int32()),
                                                  pa.array(keys[full].ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(n, pa.int64()), *(pa.array(digest[:, k].view(np.int64)) for k in (0, 1)), bands],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    [batch.column(0).slice(lo, hi - lo), pa.array(n, pa.int64()), *(pa.array(digest[:, k].view(np.int64)) for k in (0, 1)), bands,
+                     pa.Array.from_buffers(pa.binary(), hi - lo, [None, ends, low])],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "low_bytes"])
     return sketch
 
 
-def links_in(texts: pa.Array, ask: np.ndarray, size: int, percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar texts of one block into components.
+def join_parts(near: Callable[[int, np.ndarray], np.ndarray], ask: np.ndarray, tied: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the similar rows of one piece of work into components.
 
-    Texts with ``ask`` false are known to hang together.  In the end everybody
-    outside the largest part (or outside theirs) has been compared with all others,
-    so no link between two parts is missed.
+    ``near`` gives the rows similar to one, out of a mask.  Rows with ``tied`` are
+    known to hang together.  In the end everybody with ``ask`` outside the tied part
+    (or, if all ask, outside the largest) has been compared with all others, so no
+    link between two parts is missed.
     """
+    part, links, asked = np.where(tied, 0, np.arange(1, len(ask) + 1)), [], ~ask
+    while True:
+        main = 0 if not ask.all() else np.bincount(part).argmax()
+        left = np.flatnonzero(~asked & (part != main))
+        if not len(left):
+            return links
+        i = left[0]
+        asked[i] = True
+        for j in near(i, part != part[i]):
+            if part[i] != part[j]:
+                links.append((int(i), int(j)))
+                part[part == part[i]] = part[j]
+
+
+def alike_in(low_bytes: pa.Array, ask: np.ndarray, tied: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between sets of which at least the share ``least`` of the registers agree in the low byte."""
+    rows = np.frombuffer(b"".join(low_bytes.to_pylist()), np.uint8).reshape(len(low_bytes), -1)
+    return join_parts(lambda i, apart: np.flatnonzero(apart & ((rows == rows[i]).mean(1) >= least)), ask, tied)
+
+
+def links_in(texts: pa.Array, ask: np.ndarray, tied: np.ndarray, size: int, percent: int) -> list[tuple[int, int]]:
+    """Links between texts whose shingle sets are similar enough."""
     sets = [shingle_sets(texts.slice(lo, hi - lo), size) for lo, hi in slices(texts)]
     hashes = np.concatenate([h for h, _ in sets])
     n = np.concatenate([np.diff(b) for _, b in sets])
@@ -118,36 +150,29 @@ def links_in(texts: pa.Array, ask: np.ndarray, size: int, percent: int) -> list[
     shingle = np.unique(hashes, return_inverse=True)[1]
     holder = np.repeat(np.arange(len(texts)), n)[np.argsort(shingle, kind="stable")]
     starts = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
-    part, links, asked = np.where(ask, np.arange(1, len(texts) + 1), 0), [], ~ask
-    while True:
-        main = 0 if not ask.all() else np.bincount(part).argmax()
-        left = np.flatnonzero(~asked & (part != main))
-        if not len(left):
-            return links
-        i = left[0]
-        asked[i] = True
-        maybe = maybe_similar(sketches[i], int(n[i]), sketches, n, percent / 100 - SCREEN) & (part != part[i])
+
+    def near(i: int, apart: np.ndarray) -> np.ndarray:
+        maybe = maybe_similar(sketches[i], int(n[i]), sketches, n, percent / 100 - SCREEN) & apart
         if not maybe.any():
-            continue
+            return np.zeros(0, np.int64)
         own = shingle[bounds[i]:bounds[i + 1]]
         count = starts[own + 1] - starts[own]
         at = np.repeat(starts[own] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
         both = np.bincount(holder[at], minlength=len(texts))
-        for j in np.flatnonzero(maybe & (100 * both >= percent * (n[i] + n - both))):
-            if part[i] != part[j]:
-                links.append((int(i), int(j)))
-                part[part == part[i]] = part[j]
+        return np.flatnonzero(maybe & (100 * both >= percent * (n[i] + n - both)))
+
+    return join_parts(near, ask, tied)
 
 
-def _link_blocks(blocks: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within each (cluster, block) of rows ``doc_id``, ``text``, ``ask``."""
+def _link_blocks(blocks: DataFrame, find: Callable[[pa.Array, np.ndarray, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """Links that ``find`` sees within each (cluster, block) of rows ``doc_id``, ``data``, ``ask``, ``tied``."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def done() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held)
             ids = rows["doc_id"].to_numpy()
-            found = links_in(rows["text"].combine_chunks(), rows["ask"].to_numpy(), size, percent) if len(rows) > 1 else []
+            found = find(rows["data"].combine_chunks(), rows["ask"].to_numpy(), rows["tied"].to_numpy()) if len(rows) > 1 else []
             ends = ids[np.array(found, np.int64).reshape(-1, 2)]
             return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
@@ -165,10 +190,43 @@ def _link_blocks(blocks: DataFrame, size: int, percent: int) -> DataFrame:
         if held:
             yield done()
 
-    return (blocks.select("cluster", "block", "doc_id", "text", "ask").repartition("cluster", "block")
+    return (blocks.select("cluster", "block", "doc_id", "data", "ask", "tied").repartition("cluster", "block")
             .sortWithinPartitions("cluster", "block").mapInArrow(link, "a long, b long"))
 
 
+def _links(members: DataFrame, data: DataFrame, find: Callable[[pa.Array, np.ndarray, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """Links that join the similar documents of each cluster into components.
+
+    ``members`` has ``cluster`` and ``doc_id``, and a document may be in several
+    clusters; ``data`` has what ``find`` compares, by ``doc_id``.
+    """
+    sizes = (members.groupBy("cluster").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+             .select("cluster", "head", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    placed = members.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    # Both sides are dealt out by id at every size: the members of clusters grow with the documents.
+    rows = keep(placed.hint("merge").join(data, "doc_id"), "cluster-data")
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    # A cluster's first document goes to each of its blocks and ties them together.
+    spread = F.when(F.col("doc_id") == F.col("head"), upto("blocks")).otherwise(F.array("own"))
+    near = keep(_link_blocks(rows.withColumn("block", F.explode(spread)).withColumns({"ask": F.lit(True), "tied": F.lit(False)}), find), "near-links")
+    wide = rows.where("blocks > 1")
+    if wide.isEmpty():
+        return near
+
+    # In clusters of several blocks, whoever isn't tied to the first document meets every block.
+    parts = components(near)
+    heads = wide.select("cluster", "head").distinct().join(parts.withColumnRenamed("id", "head"), "head").select("cluster", F.col("component").alias("main"))
+    wide = keep(wide.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(heads, "cluster", "left")
+                .withColumn("tied", (F.col("doc_id") == F.col("head")) | F.coalesce(F.col("component") == F.col("main"), F.lit(False))), "wide-clusters")
+    groups = wide.where("not tied").groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("groups"))
+    wide = wide.join(groups, "cluster").withColumn("group", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("groups")))
+    listens = F.transform(upto("groups"), lambda g: F.col("own") * F.col("groups") + g)
+    asks = F.transform(upto("blocks"), lambda b: b * F.col("groups") + F.col("group"))
+    work = (wide.withColumn("block", F.explode(F.when(F.col("tied"), listens).otherwise(F.array_union(listens, asks))))
+            .withColumn("ask", ~F.col("tied") & (F.col("block") % F.col("groups") == F.col("group"))))
+    return near.unionByName(_link_blocks(work, find))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -179,31 +237,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rows that repeat it come out once each, in one component if their texts agree.
     """
     documents = documents.select("doc_id", "text")
-    sketches = keep(documents.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+    sketches = keep(documents.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, low_bytes binary"), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
-    first = keep(sketches.where("n_shingles > 0").groupBy(*sets).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    first = keep(sketches.where("n_shingles > 0").groupBy(*sets).agg(F.min(F.struct("doc_id", "bands", "low_bytes")).alias("first"))
                  .select(*sets, "first.*"), "distinct-sets")
     bands = first.select("doc_id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
     clusters = components(bands.join(buckets, "band").select(F.col("doc_id").alias("a"), "b"))
 
-    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = (clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")).join(sizes, "cluster")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
-    # A cluster's first document goes to each of its blocks and ties them together.
-    spread = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    # Both sides are dealt out by id at every size: the members of clusters grow with the documents.
-    texts = keep(members.hint("merge").join(documents, "doc_id"), "cluster-texts")
-    near = keep(_link_blocks(texts.withColumn("block", F.explode(spread)).withColumn("ask", F.lit(True)), shingle_words, percent), "near-links")
-
-    # In clusters of several blocks, whoever isn't tied to the first document meets every block.
-    wide = texts.where("blocks > 1")
-    if not wide.isEmpty():
-        tied = components(near)
-        wide = (wide.join(tied.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                .withColumn("ask", F.coalesce(F.col("component") != F.col("cluster"), F.lit(True)) & (F.col("doc_id") != F.col("cluster"))))
-        spread = F.when(F.col("ask"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-        near = near.unionByName(_link_blocks(wide.withColumn("block", F.explode(spread)), shingle_words, percent))
+    large = clusters.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
+    if not large.isEmpty():
+        inside = clusters.join(large, "component", "left_semi").select(F.col("id").alias("doc_id"))
+        alike = _links(bands.join(inside, "doc_id").select(F.col("band").alias("cluster"), "doc_id"), first.select("doc_id", F.col("low_bytes").alias("data")),
+                       lambda data, ask, tied: alike_in(data, ask, tied, percent / 100 - SCREEN))
+        clusters = clusters.join(large, "component", "left_anti").unionByName(components(alike))
+    near = _links(clusters.select(F.col("component").alias("cluster"), F.col("id").alias("doc_id")), documents.select("doc_id", F.col("text").alias("data")),
+                  lambda data, ask, tied: links_in(data, ask, tied, shingle_words, percent))
     found = components(near)
     groups = first.select(*sets, F.col("doc_id").alias("id")).join(found, "id", "left").select(*sets, F.coalesce("component", "id").alias("component_id"))
     return sketches.select("doc_id", *sets).join(groups, sets, "left").select(

@@ -48,6 +48,24 @@ def test_near_duplicates_are_the_components_of_the_exact_links(documents, texts)
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+@pytest.mark.parametrize("shared", [110, 168])
+def test_documents_with_common_boilerplate_are_compared_in_small_pieces(spark, monkeypatch, shared):
+    """Made-up documents that share a part, too little to be near-duplicates, and one near copy of each tenth."""
+    texts = {i: words(shared, 1, 10_000) + " " + words(200 - shared, 100 + i, 10_000) for i in range(200)}
+    texts |= {1000 + i: texts[i] + " more" for i in range(0, 200, 10)}
+    pieces, link = [], near_duplicates._link_blocks
+
+    def watched(blocks, *rest):
+        pieces.append(blocks.groupBy("cluster", "block").count().agg(F.max("count")).first()[0] or 0)
+        return link(blocks, *rest)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    monkeypatch.setattr(near_duplicates, "_link_blocks", watched)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i % 1000 for i in texts}
+    assert max(pieces) <= 4 * 32
+
+
 @pytest.mark.parametrize("keep_layout", [False, True])
 def test_repeats_are_what_an_earlier_document_holds(documents, texts, keep_layout):
     first, want = {}, {}

@@ -145,6 +145,16 @@ def test_notices_are_found_with_their_place(spark):
     assert {(r["doc_id"], r["license"], r["start_word"], r["end_word"]) for r in found} == {(1, "MIT", 2, 7), (2, "Apache-2.0", 0, 7)}
 
 
+def test_the_best_aligned_license_is_reported_with_its_whole_text(spark):
+    full = {name: text for name, text in license_scan.NOTICES if len(text) > 600}
+    rows = [("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+            ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."), *full.items()]
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"} == set(full)
+    found = license_scan.find_licenses(spark.createDataFrame([(i, "a b " + text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
+    assert all((r["start_word"], r["end_word"]) == (2, 2 + len(rows[r["doc_id"]][1].split())) for r in found if r["doc_id"] >= 3)
+
+
 def test_base_scores_are_exact_and_the_mixture_predicts_better(spark, documents, texts):
     import collections
     import math

@@ -235,11 +235,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     ``component_id`` is the least id reachable over links.  Null texts and texts
     without words have no shingles and stay alone.  ``doc_id`` should be unique;
     rows that repeat it come out once each, in one component if their texts agree.
+    Rows without an id join the component of documents with equal shingles, if any,
+    and have none otherwise.
     """
     documents = documents.select("doc_id", "text")
     sketches = keep(documents.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, low_bytes binary"), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
-    first = keep(sketches.where("n_shingles > 0").groupBy(*sets).agg(F.min(F.struct("doc_id", "bands", "low_bytes")).alias("first"))
+    first = keep(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*sets).agg(F.min(F.struct("doc_id", "bands", "low_bytes")).alias("first"))
                  .select(*sets, "first.*"), "distinct-sets")
     bands = first.select("doc_id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")

@@ -48,6 +48,12 @@ def test_near_duplicates_are_the_components_of_the_exact_links(documents, texts)
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_copies_keep_their_component_when_one_has_no_id(spark):
+    rows = [(None, "one two three four five six"), (4, "one two three four five six"), (2, "one two three four five six"), (None, "alone")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 2), (2, 2), (4, 2)]
+
+
 @pytest.mark.parametrize("shared", [110, 168])
 def test_documents_with_common_boilerplate_are_compared_in_small_pieces(spark, monkeypatch, shared):
     """Made-up documents that share a part, too little to be near-duplicates, and one near copy of each tenth."""

@@ -17,9 +17,13 @@ from gradeflow.llm import (
     near_duplicates,
     packing,
     substrings,
+    target_sampling,
+    token_files,
     toxicity,
+    whitening,
 )
 from gradeflow.llm.tables import fold, keep
+from gradeflow.session import new_run_dir
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +86,22 @@ def text_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     documents = _read(spark, tables, "documents").withColumn("learn", fold("doc_id", 10) != 0)
     return language_model.score_texts(documents).select(
         "doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and the tenth of them that is drawn by it."""
+    return target_sampling.draw_like_target(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, tables: str, folder: str | None = None, tokenizer_path: str | None = None) -> DataFrame:
+    """Write all documents' token ids as a token store and tell where it holds each document."""
+    folder = folder or new_run_dir(spark, "token-files")
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_read(spark, tables, "documents"), folder, path)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings on their 32 main directions, each with variance 1."""
+    vectors = _read(spark, tables, "embeddings")
+    return whitening.whiten(vectors.select("vec_id", whitening.whole_steps(F.col("embedding")).alias("x")))

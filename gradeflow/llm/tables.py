@@ -34,3 +34,20 @@ def parts(df: DataFrame, mb: float) -> int:
 def fold(column: str, folds: int):
     """Remainder of crc32 over the column's text: a split that depends on the key alone."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with a gapless number from 0 in the order of their partitions, and in the order within each.
+
+    The rows are written once, so their numbers stay the same however often they are
+    read.  Only the row count of each partition reaches Spark's driver.
+    """
+    placed = keep(rows.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftrightunsigned("_at", 33)
+    starts, before = [], 0
+    for number, count in placed.groupBy(part).count().orderBy(part).collect():
+        starts.append((number, before - (number << 33)))
+        before += count
+    starts = rows.sparkSession.createDataFrame(starts, "_part long, _shift long")
+    return (placed.join(F.broadcast(starts), part == F.col("_part"))
+            .select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(column)))

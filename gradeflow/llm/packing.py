@@ -13,21 +13,21 @@ worked out by Spark.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from struct import pack as pack_ids
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.tables import keep, parts
+from gradeflow.llm.tokens import text_encoder
+from gradeflow.llm.words import slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "length long, first long, last long, sequence long, each long, place long"
-#: Entries of a worker's word table; it starts anew when full.
-CACHE_WORDS = 600_000
+#: Bytes of text that are encoded at a time.
+AT_A_TIME = 4 << 20
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 4096,
@@ -37,41 +37,24 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int =
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
     document before it), ``length`` and ``ids`` (unsigned little-endian 32-bit).
     A null text counts as empty: its one piece is the end id.
-
-    The vocabulary must not join characters across white space; each distinct
-    run of other characters is then encoded once per worker and looked up after.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = file.read()
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        known: dict[bytes, bytes] = {}
+        ids_of = text_encoder(vocabulary)
         for batch in batches:
-            rows, size = [[], [], [], [], []], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-                words = (text.as_py() or b"").split()
-                if len(known) > CACHE_WORDS:
-                    known.clear()
-                new = list(set(words).difference(known))
-                for lo in range(0, len(new), CACHE_WORDS):
-                    some = new[lo:lo + CACHE_WORDS]
-                    found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                    known.update((w, pack_ids(f"<{len(ids)}I", *ids)) for w, ids in zip(some, (x.ids for x in found), strict=True))
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
-                    part = ids[at:at + 4 * max_tokens]
-                    for column, value in zip(rows, (doc, piece, at // 4, len(part) // 4, part), strict=True):
-                        column.append(value)
-                    size += len(part)
-                if size > 8 << 20:
-                    yield _pieces(rows)
-                    rows, size = [[], [], [], [], []], 0
-            yield _pieces(rows)
+            for lo, hi in slices(batch.column(1), AT_A_TIME):
+                rows = [[], [], [], [], []]
+                texts = batch.column(1).slice(lo, hi - lo).fill_null("").to_pylist()
+                for doc, found in zip(batch.column(0)[lo:hi].to_pylist(), ids_of(texts), strict=True):
+                    ids = found + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
+                        part = ids[at:at + 4 * max_tokens]
+                        for column, value in zip(rows, (doc, piece, at // 4, len(part) // 4, part), strict=True):
+                            column.append(value)
+                yield _pieces(rows)
 
     return documents.select("doc_id", "text").mapInArrow(encode, PIECES)
 

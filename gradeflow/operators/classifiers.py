@@ -19,16 +19,16 @@ partition per few thousand rows (see :func:`training_partitions`) rather than in
 many partitions the upstream shuffle produced.
 
 Forest voting.  ``RandomForestClassificationModel.transform`` averages each
-tree's leaf class shares (a soft vote).  A hard vote, where every tree casts
-one vote for its leaf's majority class, is obtained from a copy of the forest
-whose leaf statistics are replaced by a one-hot vector of the leaf's
-prediction: the averaged shares of that copy are exactly the vote counts, and
-its ``argmax`` (first maximum) breaks ties to the smallest label.  Scoring then
-stays a single JVM projection; no per-tree rows, joins or Python are needed.
+tree's leaf class shares (a soft vote).  For a hard vote, where every tree casts
+one vote for its leaf's majority class, the forest names the leaf that a row
+reaches in each tree, and a list of all leaves' classes, one byte each, turns
+leaves into votes.  Scoring stays a projection in the JVM and needs no second forest.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -37,8 +37,8 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import NUM_CLASSES
@@ -92,10 +92,8 @@ def bounded_rows(examples: DataFrame, n_rows: int, limit: int) -> DataFrame:
     return examples.where(share < limit / n_rows).coalesce(training_partitions(limit))
 
 
-def fit_logistic_regression(
-    examples: DataFrame, max_iter: int = 100, tol: float = 1e-6
-) -> LogisticRegressionModel:
-    lr = LogisticRegression(
+def logistic_regression(max_iter: int = 100, tol: float = 1e-6) -> LogisticRegression:
+    return LogisticRegression(
         featuresCol=VECTOR_COL,
         labelCol="label",
         family="multinomial",
@@ -106,13 +104,16 @@ def fit_logistic_regression(
         tol=tol,
         standardization=True,
     )
-    return lr.fit(ml_frame(examples))
 
 
-def fit_decision_tree(
-    examples: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = TREE_SEED
-) -> DecisionTreeClassificationModel:
-    dt = DecisionTreeClassifier(
+def fit_logistic_regression(
+    examples: DataFrame, max_iter: int = 100, tol: float = 1e-6
+) -> LogisticRegressionModel:
+    return logistic_regression(max_iter, tol).fit(ml_frame(examples))
+
+
+def decision_tree(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = TREE_SEED) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(
         featuresCol=VECTOR_COL,
         labelCol="label",
         impurity="gini",
@@ -123,7 +124,12 @@ def fit_decision_tree(
         checkpointInterval=10,
         maxMemoryInMB=TREE_STATS_MEMORY_MB,
     )
-    return dt.fit(ml_frame(examples))
+
+
+def fit_decision_tree(
+    examples: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = TREE_SEED
+) -> DecisionTreeClassificationModel:
+    return decision_tree(max_depth, max_bins, seed).fit(ml_frame(examples))
 
 
 def fit_random_forest(
@@ -168,85 +174,67 @@ def predict_ml(
     return model.transform(framed, params).drop(VECTOR_COL)
 
 
-def vote_forest(
-    spark: SparkSession, forest_path: str, target_path: str
-) -> RandomForestClassificationModel:
-    """Write and load a majority-vote copy of a saved forest.
+def leaf_classes(forest: RandomForestClassificationModel) -> list[bytes]:
+    """Class of each leaf of each tree, leaves from left to right, one byte each.
 
-    Reads the forest's node table, replaces each leaf's class statistics with
-    a one-hot vector of its prediction, and writes a forest in the same
-    format at ``target_path``.
+    Read from the trees in memory, one at a time.
     """
-    nodes = spark.read.parquet(f"{forest_path}/data")
-    node = F.col("nodeData")
-    num_classes = F.size(node["impurityStats"])
-    one_hot = F.transform(
-        F.sequence(F.lit(0), num_classes - 1),
-        lambda c: F.when(c == node["prediction"].cast("int"), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
-    voted = nodes.select(
-        "treeID",
-        node.withField(
-            "impurityStats",
-            F.when(node["leftChild"] == -1, one_hot).otherwise(node["impurityStats"]),
-        ).alias("nodeData"),
-    )
-    voted.write.mode("overwrite").parquet(f"{target_path}/data")
-    spark.read.parquet(f"{forest_path}/treesMetadata").write.mode("overwrite").parquet(
-        f"{target_path}/treesMetadata"
-    )
-    spark.read.text(f"{forest_path}/metadata").coalesce(1).write.mode("overwrite").text(
-        f"{target_path}/metadata"
-    )
-    return RandomForestClassificationModel.load(target_path)
+    return [bytes(int(c) for c in re.findall(r"Predict: (\d+)", tree.toDebugString)) for tree in forest.trees]
+
+
+def _times(array: str, value: bytes) -> Column:
+    return F.size(F.filter(array, lambda v: v == F.lit(value)))
+
+
+def predict_by_vote(
+    forest: RandomForestClassificationModel, df: DataFrame, prediction_col: str = "prediction",
+    features_col: str = "features",
+) -> DataFrame:
+    """The class that most trees vote for; ties go to the smallest."""
+    if not hasattr(forest, "_leaf_classes"):
+        forest._leaf_classes = leaf_classes(forest)
+    params = {forest.predictionCol: "", forest.rawPredictionCol: "", forest.probabilityCol: "", forest.leafCol: "_leaf"}
+    framed = df.withColumn(VECTOR_COL, array_to_vector(F.col(features_col)))
+    reached = forest.transform(framed, params).drop(VECTOR_COL)
+    trees = F.array(*[F.lit(classes) for classes in forest._leaf_classes])
+    votes = F.zip_with(vector_to_array("_leaf"), trees, lambda leaf, classes: F.substring(classes, leaf.cast("int") + 1, F.lit(1)))
+    counted = reached.withColumn("_votes", votes)
+    counts = F.array(*[_times("_votes", bytes([c])) for c in range(forest.numClasses)])
+    best = F.array_position(counts, F.array_max(counts)) - 1
+    return counted.withColumn(prediction_col, best.cast("double")).drop("_leaf", "_votes")
 
 
 def tree_nodes(spark: SparkSession, tree_path: str, out: str | None = None) -> DataFrame:
     """Nodes of a saved decision tree with their depth (root 0), written as a
     table at ``out`` (a fresh folder by default) and read back.
 
-    Depth is found level by level with a recursive common table expression
-    over the parent-child edges of the saved node table; the recursion is
-    at most 31 levels, and its row limit is raised to the tree's node count
-    for the duration of the write.
+    Every node starts with a link to its parent.  Each round joins the links with
+    themselves, which doubles their length, until all end at the root: five rounds
+    for the deepest tree there can be.
     """
-    out = out or new_run_dir(spark, "tree-nodes")
     nodes = spark.read.parquet(f"{tree_path}/data")
-    view = f"tree_nodes_{abs(hash(tree_path))}"
-    nodes.createOrReplaceTempView(view)
-    with_depth = spark.sql(
-        f"""
-        WITH RECURSIVE edges AS (
-            SELECT id AS parent, leftChild AS child FROM {view} WHERE leftChild <> -1
-            UNION ALL
-            SELECT id AS parent, rightChild AS child FROM {view} WHERE leftChild <> -1
-        ),
-        levels(id, depth) AS (
-            SELECT 0, 0
-            UNION ALL
-            SELECT edges.child, levels.depth + 1
-            FROM levels JOIN edges ON edges.parent = levels.id
-        )
-        SELECT n.id AS node_id,
-               l.depth AS depth,
-               CASE WHEN n.leftChild = -1 THEN NULL ELSE n.split.featureIndex END AS feature,
-               CASE WHEN n.leftChild = -1 THEN NULL
-                    ELSE n.split.leftCategoriesOrThreshold[0] END AS threshold,
-               n.prediction AS prediction,
-               n.leftChild = -1 AS is_leaf
-        FROM {view} n JOIN levels l ON l.id = n.id
-        """
+    inner = nodes.where("leftChild <> -1")
+    links = inner.select(F.explode(F.array("leftChild", "rightChild")).alias("id"), F.col("id").alias("above"), F.lit(1).alias("steps"))
+    while True:
+        step = new_run_dir(spark, "tree-links")
+        links.write.parquet(step)
+        links = spark.read.parquet(step)
+        if links.where("above <> 0").isEmpty():
+            break
+        further = links.select(F.col("id").alias("above"), F.col("above").alias("_above"), F.col("steps").alias("_steps"))
+        links = links.join(further, "above", "left").select(
+            "id", F.coalesce("_above", "above").alias("above"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"))
+    leaf = F.col("leftChild") == -1
+    table = nodes.join(links, "id", "left").select(
+        F.col("id").alias("node_id"),
+        F.coalesce("steps", F.lit(0)).alias("depth"),
+        F.when(~leaf, F.col("split.featureIndex")).alias("feature"),
+        F.when(~leaf, F.get("split.leftCategoriesOrThreshold", F.lit(0))).alias("threshold"),
+        "prediction",
+        leaf.alias("is_leaf"),
     )
-    limit_key = "spark.sql.cteRecursionRowLimit"
-    previous = spark.conf.get(limit_key)
-    needed = nodes.count() + 1
-    try:
-        if int(previous) >= 0 and int(previous) < needed:
-            spark.conf.set(limit_key, str(needed))
-        with_depth.write.mode("overwrite").parquet(out)
-    finally:
-        spark.conf.set(limit_key, previous)
-        spark.catalog.dropTempView(view)
+    out = out or new_run_dir(spark, "tree-nodes")
+    table.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -3,8 +3,8 @@
 Fitting is one ``groupBy(label)`` with a count and one sum per feature, so it
 partially aggregates on every task and shuffles at most one row per label
 per task.  The model has one row per label that occurs in training (at most
-``NUM_CLASSES`` rows of ``width`` numbers); predicting applies it as a literal
-column expression, so scoring is a narrow projection inside whole-stage code
+``NUM_CLASSES`` rows of ``width`` numbers); predicting applies it as literals in
+a column expression, so scoring is a narrow projection inside whole-stage code
 generation with no join, no broadcast table and no Python.
 
 With ``N`` training rows, ``L`` distinct labels, ``n_c`` rows of label ``c``,
@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH
@@ -60,32 +62,28 @@ class NaiveBayesModel:
         ]
         return spark.createDataFrame(rows, PARAMS_SCHEMA)
 
-    def prediction(self, features: Column) -> Column:
-        """Column expression giving the predicted label for a feature array.
+    def transform(
+        self, df: DataFrame, features_col: str = "features", prediction_col: str = "prediction"
+    ) -> DataFrame:
+        """Add the predicted label of each row's feature array.
 
-        Callers score usable arrays only; an array of the wrong length does
-        not raise but gets no meaningful prediction.
+        Callers use the prediction of usable arrays only; a missing measure counts
+        as 0, so others don't fail but get no meaningful label.
         """
         if not self.labels:
-            return F.lit(None).cast("double")
+            return df.withColumn(prediction_col, F.lit(None).cast("double"))
+        names = [f"_measure_{j}" for j in range(self.num_features)]
+        clean = [F.coalesce(count_value(F.get(F.col(features_col), j)), F.lit(0.0)).alias(name)
+                 for j, name in enumerate(names)]
+        # The generator keeps these columns apart.  Merged into the scores, the checks of
+        # every measure would be repeated for every label, too much code to compile.
+        measured = df.select("*", F.inline(F.array(F.struct(*clean))))
         candidates = []
         for label, prior, weights in zip(self.labels, self.log_prior, self.log_likelihood):
-            dot = None
-            for j, w in enumerate(weights):
-                # get() yields null past the end, so a short array never fails.
-                term = F.lit(w) * count_value(F.get(features, j))
-                dot = term if dot is None else dot + term
-            score = F.lit(prior) + dot
-            candidates.append(
-                F.struct(score.alias("score"), F.lit(-label).alias("neg_label"))
-            )
+            dot = reduce(add, [F.lit(w) * F.col(name) for w, name in zip(weights, names)])
+            candidates.append(F.struct((F.lit(prior) + dot).alias("score"), F.lit(-label).alias("neg_label")))
         best = F.array_max(F.array(*candidates))
-        return (-best["neg_label"]).cast("double")
-
-    def transform(
-        self, df: DataFrame, features_col: str = "features", prediction_col: str = "prediction"
-    ) -> DataFrame:
-        return df.withColumn(prediction_col, self.prediction(F.col(features_col)))
+        return measured.withColumn(prediction_col, (-best["neg_label"]).cast("double")).drop(*names)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one Parquet row at ``path``.
@@ -117,10 +115,11 @@ def class_statistics(
     width: int = DEFAULT_WIDTH,
     features_col: str = "features",
     label_col: str = "label",
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per label: ``n`` and the sums of each clamped feature (``s_0..s_{d-1}``)."""
+    """Per label, and per value of ``more`` columns: ``n`` and the sums of each clamped feature (``s_0..s_{d-1}``)."""
     sums = [F.sum(count_value(F.get(F.col(features_col), j))).alias(f"s_{j}") for j in range(width)]
-    return examples.groupBy(F.col(label_col).cast("double").alias("label")).agg(
+    return examples.groupBy(F.col(label_col).cast("double").alias("label"), *more).agg(
         F.count(F.lit(1)).alias("n"), *sums
     )
 
@@ -144,16 +143,21 @@ def fit_naive_bayes(
     driver; the logarithms are taken there.
     """
     stats = class_statistics(examples, width, features_col, label_col).orderBy("label").collect()
-    total = sum(r["n"] for r in stats)
-    n_labels = len(stats)
+    return model_from_statistics([(r["label"], r["n"], [r[f"s_{j}"] for j in range(width)]) for r in stats], width, smoothing)
+
+
+def model_from_statistics(
+    stats: list[tuple[float, int, list[float | None]]], width: int = DEFAULT_WIDTH, smoothing: float = 1.0
+) -> NaiveBayesModel:
+    """The model for each label's number of examples and sums of features, labels ascending."""
+    total = sum(n for _, n, _ in stats)
     labels, counts, priors, likelihoods = [], [], [], []
-    for r in stats:
-        sums = [r[f"s_{j}"] for j in range(width)]
+    for label, n, sums in stats:
         sums = [math.nan if s is None else float(s) for s in sums]
         row_total = sum(sums)
-        labels.append(float(r["label"]))
-        counts.append(int(r["n"]))
-        priors.append(_ln_ratio(r["n"] + smoothing, total + n_labels * smoothing))
+        labels.append(float(label))
+        counts.append(int(n))
+        priors.append(_ln_ratio(n + smoothing, total + len(stats) * smoothing))
         likelihoods.append(
             tuple(_ln_ratio(s + smoothing, row_total + width * smoothing) for s in sums)
         )

@@ -70,13 +70,14 @@ def usable(current: DataFrame, width: int = DEFAULT_WIDTH) -> F.Column:
     return F.col("grade").between(1, NUM_CLASSES) & usable_features(F.col("x"), width)
 
 
-def labeled_vectors(current: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Usable current samples as ``sample_id, label, features, split``."""
+def labeled_vectors(current: DataFrame, width: int = DEFAULT_WIDTH, *more: F.Column) -> DataFrame:
+    """Usable current samples as ``sample_id, label, features, split`` and any columns asked for."""
     return current.where(usable(current, width)).select(
         "sample_id",
         (F.col("grade") - F.lit(LABEL_OFFSET)).cast("double").alias("label"),
         F.col("x").alias("features"),
         split_of(F.col("sample_id")).alias("split"),
+        *more,
     )
 
 

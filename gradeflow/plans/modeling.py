@@ -12,7 +12,7 @@ unchanged input in one application fit once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ from gradeflow.operators.store import (
     model_path,
     save_model,
 )
-from gradeflow.session import input_signature, new_run_dir, work_root
+from gradeflow.session import input_signature, work_root
 
 
 @dataclass
@@ -41,32 +41,14 @@ class ModelSet:
 
     models: dict
     width: int = DEFAULT_WIDTH
-    saved_forest: str | None = None
-    _vote: object = field(default=None, repr=False)
 
     def __getitem__(self, kind: str):
         return self.models[kind]
 
-    def forest_vote(self, spark: SparkSession):
-        """Majority-vote copy of the forest (see :func:`clf.vote_forest`)."""
-        if self._vote is None:
-            if self.saved_forest is None:
-                self.saved_forest = f"{new_run_dir(spark, 'forest')}"
-                save_model(spark, RANDOM_FOREST, self.models[RANDOM_FOREST], self.saved_forest)
-            self._vote = clf.vote_forest(
-                spark, self.saved_forest, new_run_dir(spark, "forest-vote")
-            )
-        return self._vote
-
     def write_store(self, spark: SparkSession, root: str) -> None:
         """Save every model under ``root`` (replacing only its folder)."""
         for kind, model in self.models.items():
             save_model(spark, kind, model, model_path(root, kind))
-        if RANDOM_FOREST in self.models and self._vote is None:
-            # Derive the vote copy now, while the folder holds this forest.
-            self._vote = clf.vote_forest(
-                spark, model_path(root, RANDOM_FOREST), new_run_dir(spark, "forest-vote")
-            )
 
 
 def held_set(sets: dict, key: tuple, width: int) -> ModelSet:
@@ -122,15 +104,13 @@ def predict_kind(
     df: DataFrame,
     prediction_col: str = "prediction",
     features_col: str = "features",
-    forest_vote=None,
 ) -> DataFrame:
     """Add one model's prediction; forests vote by majority."""
     if kind == NAIVE_BAYES:
         return model.transform(df, features_col, prediction_col)
-    if kind == RANDOM_FOREST:
-        model = forest_vote if forest_vote is not None else model
     finite = df.withColumn("_finite", finite_features(F.col(features_col)))
-    return clf.predict_ml(model, finite, prediction_col, "_finite").drop("_finite")
+    predict = clf.predict_by_vote if kind == RANDOM_FOREST else clf.predict_ml
+    return predict(model, finite, prediction_col, "_finite").drop("_finite")
 
 
 def prediction_column(kind: str) -> str:
@@ -144,16 +124,13 @@ def score_with(
     """Add ``prediction_<kind>`` for each model, in one projection chain."""
     out = df
     for kind in kinds or tuple(model_set.models):
-        vote = model_set.forest_vote(spark) if kind == RANDOM_FOREST else None
-        out = predict_kind(
-            spark, kind, model_set[kind], out, prediction_column(kind), features_col, vote
-        )
+        out = predict_kind(spark, kind, model_set[kind], out, prediction_column(kind), features_col)
     return out
 
 
 def predict_usable(
     spark: SparkSession, kind: str, model, df: DataFrame, width: int = DEFAULT_WIDTH,
-    features_col: str = "x", prediction_col: str = "prediction", forest_vote=None,
+    features_col: str = "x", prediction_col: str = "prediction",
 ) -> DataFrame:
     """Predict where ``features_col`` is usable and leave null elsewhere.
 
@@ -168,7 +145,7 @@ def predict_usable(
             F.array_repeat(F.lit(0.0), width)
         ),
     )
-    scored = predict_kind(spark, kind, model, safe, "_prediction", "_features", forest_vote)
+    scored = predict_kind(spark, kind, model, safe, "_prediction", "_features")
     return scored.withColumn(
         prediction_col, F.when(F.col("_usable"), F.col("_prediction"))
     ).drop("_usable", "_features", "_prediction")
@@ -178,7 +155,7 @@ _LOADED: dict = {}
 
 
 def load_for_prediction(spark: SparkSession, kind: str, root: str):
-    """Load one stored model ready to predict (forests as majority vote).
+    """Load one stored model.
 
     The latest load of each folder is kept per application, keyed by the
     folder's size and modification time: scoring the same unchanged store
@@ -194,8 +171,5 @@ def load_for_prediction(spark: SparkSession, kind: str, root: str):
         if kind == RANDOM_FOREST:
             for other in [k for k in _LOADED if k[1] == RANDOM_FOREST]:
                 del _LOADED[other]  # one forest at a time on the driver
-            model = clf.vote_forest(spark, path, new_run_dir(spark, "forest-vote"))
-        else:
-            model = load_model(spark, kind, path)
-        _LOADED[key] = (signature, model)
+        _LOADED[key] = (signature, load_model(spark, kind, path))
     return _LOADED[key][1]

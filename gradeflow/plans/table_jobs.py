@@ -218,11 +218,7 @@ def train_and_validate_table(
     spark: SparkSession, tables_dir: str, store_root: str | None = None
 ) -> DataFrame:
     """Fit the four models on the train split, write the model store and
-    report holdout accuracy.
-
-    The store is written first so the forest is serialized once: its
-    majority-vote copy is derived from the stored folder.
-    """
+    report holdout accuracy."""
     store_root = store_root or new_run_dir(spark, "store")
     table_model_set(spark, tables_dir).write_store(spark, store_root)
     report = compare_models(spark, tables_dir)
@@ -242,7 +238,7 @@ def persist_model(
     loaded = load_for_prediction(spark, kind, root)
     holdout = holdout_examples(spark, tables_dir)
     before = score_with(spark, model_set, holdout, kinds=(kind,))
-    after = predict_kind(spark, kind, loaded, before, "after", forest_vote=loaded)
+    after = predict_kind(spark, kind, loaded, before, "after")
     return after.select(
         "sample_id", "label", F.col(prediction_column(kind)).alias("before"), "after"
     )
@@ -287,8 +283,7 @@ def predict_by_model_type(
         table_model_set(spark, tables_dir).write_store(spark, root)
     kind = kind_for_type(model_type)
     model = load_for_prediction(spark, kind, root)
-    scored = predict_kind(spark, kind, model, holdout_examples(spark, tables_dir), "prediction",
-                          forest_vote=model)
+    scored = predict_kind(spark, kind, model, holdout_examples(spark, tables_dir))
     return scored.select("sample_id", F.lit(kind).alias("model"), "label", "prediction")
 
 

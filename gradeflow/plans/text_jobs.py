@@ -13,7 +13,8 @@ relative; they are resolved against a ``store_base`` folder.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -152,15 +153,13 @@ def train_and_validate(
 
     Both file sets are parsed strictly first, so a bad line fails the job
     before anything is fitted or written.  Each model folder of the store is
-    then replaced and the report computed (the forest's majority-vote copy
-    comes from the stored folder, so the forest is serialized once).
+    then replaced and the report computed.
     """
     if len(argv) < 3:
         raise UsageError("usage: train_path validation_path store_root")
     train_path, validation_path, store_arg = argv[0], argv[1], argv[2]
     store_root = resolve_store_root(store_arg, store_base)
-    with ExitStack() as held:
-        train, validation = (_held_records(held, spark, tables_dir, path, width) for path in (train_path, validation_path))
+    with held_records(spark, tables_dir, [train_path, validation_path], width) as (train, validation):
         model_set = text_model_set(spark, tables_dir, train_path, train, MODEL_KINDS, width)
         return store_and_report(spark, model_set, validation, store_root)
 
@@ -173,13 +172,15 @@ def store_and_report(
     return _report(spark, score_with(spark, model_set, validation), MODEL_KINDS)
 
 
-def _held_records(
-    held: ExitStack, spark: SparkSession, tables_dir: str, paths: str | list[str], width: int
-) -> DataFrame:
-    """Parsed records that are released when ``held`` closes, whatever fails in between."""
-    records = parsed_records(spark, tables_dir, paths, width)
-    held.callback(records.unpersist)
-    return records
+@contextmanager
+def held_records(spark: SparkSession, tables_dir: str, paths: list[str | list[str]], width: int) -> Iterator[list[DataFrame]]:
+    """Parsed records of each path, which are released in the end, whatever fails in between."""
+    with ExitStack() as held:
+        records = []
+        for path in paths:
+            records.append(parsed_records(spark, tables_dir, path, width))
+            held.callback(records[-1].unpersist)
+        yield records
 
 
 def score_saved_model(
@@ -216,7 +217,7 @@ def score_records(spark: SparkSession, kind: str, root: str, records: DataFrame)
     """Count and accuracy of one stored model on persisted records, which are released."""
     try:
         model = load_for_prediction(spark, kind, root)
-        scored = predict_kind(spark, kind, model, records, "prediction", forest_vote=model)
+        scored = predict_kind(spark, kind, model, records, "prediction")
         counts = metrics.accuracy(scored).collect()[0]
     finally:
         records.unpersist()
@@ -290,8 +291,7 @@ def naive_bayes_text_accuracy(
 ) -> DataFrame:
     """Fit naive Bayes on parsed training text; exact accuracy on validation
     text.  One row: ``train_n, labels, n, correct, accuracy``."""
-    with ExitStack() as held:
-        train, validation = (_held_records(held, spark, tables_dir, paths, width) for paths in (train_paths, validation_paths))
+    with held_records(spark, tables_dir, [train_paths, validation_paths], width) as (train, validation):
         nb = text_model_set(spark, tables_dir, train_paths, train, (NAIVE_BAYES,), width)[NAIVE_BAYES]
         counts = metrics.accuracy(nb.transform(validation)).collect()[0]
     return spark.createDataFrame(
@@ -322,9 +322,7 @@ def accuracy_by_file(
     files = delivered_files(spark, tables_dir).where(F.col("role") == role).select("file_id", "lab")
     lines = lines_of_files(raw_lines(spark, tables_dir), files)
     good = F.col("reason").isNull()
-    scored = ingest.classify_lines(lines, width).withColumn(
-        "prediction", F.when(good, nb.prediction(F.col("x")))
-    )
+    scored = nb.transform(ingest.classify_lines(lines, width), "x")
     # Copies of a line are identical: deduplicate only its id and outcome.
     per_line = scored.select(
         "file_id", "line_id", good.alias("good"),

@@ -198,7 +198,7 @@ def score_lines(
         classified = ingest.classify_lines(batch, width).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = ingest.good_records(classified)
-            scored = predict_kind(spark, kind, model, good, "prediction", "x", forest_vote=model)
+            scored = predict_kind(spark, kind, model, good, "prediction", "x")
             _write_batch(
                 scored.select("line_id", "file_id", "label", "prediction"), predictions, batch_id
             )
@@ -232,7 +232,7 @@ def accuracy_by_file(
     )
     parsed = ingest.classify_lines(distinct, width)
     good = F.col("reason").isNull()
-    scored = parsed.withColumn("prediction", F.when(good, model.prediction(F.col("x"))))
+    scored = model.transform(parsed, "x")
     totals = scored.groupBy("file_id").agg(
         F.count_if(good).alias("n"),
         F.count_if(~good).alias("bad"),
@@ -273,7 +273,7 @@ def accuracy_by_hour(
     )
     distinct = _without_replays(counted, "sample_id")
     label = (F.col("grade") - 1).cast("double")
-    scored = distinct.withColumn("hit", model.prediction(F.col("x")) == label)
+    scored = model.transform(distinct, "x").withColumn("hit", F.col("prediction") == label)
     hourly = scored.groupBy(hour_start(F.col("measured_at")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("correct")
     )

@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gradeflow.operators import classifiers as clf
-from gradeflow.operators.store import RANDOM_FOREST, save_model
 
 SCHEMA = "sample_id bigint, label double, features array<double>"
 
@@ -65,13 +64,11 @@ def test_deep_tree_depths_are_consistent(spark, scratch):
     assert len(nodes) == 2 * inner + 1
 
 
-def test_forest_hard_vote_is_the_majority_of_tree_votes(spark, scratch):
+def test_forest_hard_vote_is_the_majority_of_tree_votes(spark):
     data = conflicting(spark)
     train, test = data.where("sample_id < 800").repartition(2), data.where("sample_id >= 800")
     forest = clf.fit_random_forest(train, num_trees=15)
-    save_model(spark, RANDOM_FOREST, forest, f"{scratch}/rndfModel")
-    vote = clf.vote_forest(spark, f"{scratch}/rndfModel", f"{scratch}/vote")
-    hard = {r["sample_id"]: r["prediction"] for r in clf.predict_ml(vote, test).collect()}
+    hard = {r["sample_id"]: r["prediction"] for r in clf.predict_by_vote(forest, test).collect()}
     soft = {r["sample_id"]: r["prediction"] for r in clf.predict_ml(forest, test).collect()}
     framed = test.withColumn("v", array_to_vector(F.col("features")))
     per_tree = {}

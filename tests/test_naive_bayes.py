@@ -1,9 +1,11 @@
 """Naive Bayes: the hand-checked case, a brute-force comparison, persistence."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gradeflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 
@@ -77,3 +79,20 @@ def test_wrong_length_arrays_do_not_fail(spark):
     model = fit_naive_bayes(train, width=2)
     odd = spark.createDataFrame([(0.0, [1.0]), (0.0, [1.0, 2.0, 3.0]), (0.0, [])], SCHEMA)
     assert len(model.transform(odd).collect()) == 3
+
+
+def test_scoring_code_compiles(spark, capfd):
+    """Ten labels and eleven measures still fit into one compiled method."""
+    rng = np.random.default_rng(3)
+    rows = [(float(i % 10), rng.normal(2.0, 2.0, 11).tolist()) for i in range(200)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(2)
+    scored = fit_naive_bayes(table).transform(table)
+    hits = scored.groupBy("label").agg(F.count_if(F.col("prediction") == F.col("label")).alias("hits"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code is only shown for a settled plan
+    try:
+        hits.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", capfd.readouterr().out)]
+    assert sizes and all(0 < n < 1 << 16 for n in sizes)

@@ -3,6 +3,8 @@
 import math
 import os
 
+from pyspark.sql import functions as F
+
 from gradeflow.operators import classifiers as clf
 from gradeflow.operators.naive_bayes import fit_naive_bayes
 from gradeflow.operators.store import (
@@ -10,6 +12,7 @@ from gradeflow.operators.store import (
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
     RANDOM_FOREST,
+    copy_model,
     describe_model_store,
     kind_for_type,
     model_path,
@@ -55,7 +58,7 @@ def test_replace_store_keeps_other_files_and_round_trips(spark, scratch):
     before = score_with(spark, model_set, test).collect()
     for kind in models:
         loaded = load_for_prediction(spark, kind, root)
-        after = predict_kind(spark, kind, loaded, test, "after", forest_vote=loaded).collect()
+        after = predict_kind(spark, kind, loaded, test, "after").collect()
         got = {r["sample_id"]: r["after"] for r in after}
         want = {r["sample_id"]: r[f"prediction_{kind}"] for r in before}
         assert got == want, kind
@@ -81,7 +84,7 @@ def test_promoted_model_replaces_the_served_one_and_predicts_as_the_stored_one(s
         row = promote_best_model(spark, report, f"{scratch}/store", f"{scratch}/serving").first()
         assert (row["model"], row["accuracy"], row["target"]) == (kind, 0.9, model_path(f"{scratch}/serving", kind))
         got = [
-            predict_kind(spark, kind, model, data, "p", forest_vote=model).select("sample_id", "p").orderBy("sample_id").collect()
+            predict_kind(spark, kind, model, data, "p").select("sample_id", "p").orderBy("sample_id").collect()
             for model in (load_for_prediction(spark, kind, f"{scratch}/{root}") for root in ("store", "serving"))
         ]
         assert got[0] == got[1], kind
@@ -98,3 +101,20 @@ def test_non_finite_training_rows_do_not_stop_the_fit(spark):
     model_set = fit_model_set(train, width=2, num_trees=3)
     assert set(model_set.models) == {LOGISTIC_REGRESSION, NAIVE_BAYES, DECISION_TREE, RANDOM_FOREST}
     assert sum(model_set[NAIVE_BAYES].counts) == 62
+
+
+def test_the_fitted_forest_predicts_from_memory(spark, scratch):
+    """A fault in the stored files shows as a difference from the fitted forest."""
+    data = conflicting(spark, 300)
+    fitted = fit_model_set(data, width=3, kinds=(RANDOM_FOREST,), num_trees=5)
+    fitted.write_store(spark, f"{scratch}/store")
+    copy_model(spark, RANDOM_FOREST, f"{scratch}/store/rndfModel", f"{scratch}/altered/rndfModel")
+    nodes = spark.read.parquet(f"{scratch}/store/rndfModel/data")
+    nodes.withColumn("nodeData", F.col("nodeData").withField("prediction", F.lit(9.0))).write.mode("overwrite").parquet(f"{scratch}/altered/rndfModel/data")
+
+    def differences(root):
+        loaded = load_for_prediction(spark, RANDOM_FOREST, f"{scratch}/{root}")
+        both = predict_kind(spark, RANDOM_FOREST, loaded, score_with(spark, fitted, data), "after")
+        return both.where(F.col("after") != F.col("prediction_random_forest")).count()
+
+    assert (differences("store"), differences("altered")) == (0, 300)

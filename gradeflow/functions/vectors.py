@@ -18,11 +18,6 @@ def clamp_negative(x: Column) -> Column:
     return F.transform(x, lambda v: F.when(v < 0, F.lit(0.0)).otherwise(v))
 
 
-def count_value(v: Column) -> Column:
-    """A measure as naive Bayes counts it: negative, NaN and infinite ones are 0."""
-    return F.when(v.isNull() | ((v > 0) & (v < float("inf"))), v).otherwise(F.lit(0.0))
-
-
 def finite_features(x: Column) -> Column:
     """Put 0.0 in place of NaN and infinite elements, which ``pyspark.ml`` refuses."""
     return F.transform(x, lambda v: F.when(F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v))

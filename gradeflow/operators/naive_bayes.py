@@ -24,14 +24,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import DEFAULT_WIDTH
-from gradeflow.functions.vectors import count_value
 
 PARAMS_SCHEMA = "label double, n bigint, log_prior double, log_likelihood array<double>"
 KIND = "naive_bayes"
@@ -41,6 +38,20 @@ STORED_SCHEMA = (
 )
 
 
+# Expressions over all labels and measures are written as SQL: as a chain of column
+# calls, building them would take longer than running them on a small table.
+
+
+def _number(value: float) -> str:
+    """A double as SQL, exact for every value."""
+    return f"double('{value!r}')"
+
+
+def _counted(measure: str) -> str:
+    """A measure as naive Bayes counts it: missing, negative, NaN and infinite ones are 0."""
+    return f"if({measure} > 0 AND {measure} < double('Infinity'), {measure}, 0D)"
+
+
 @dataclass(frozen=True)
 class NaiveBayesModel:
     labels: tuple[float, ...]
@@ -73,17 +84,16 @@ class NaiveBayesModel:
         if not self.labels:
             return df.withColumn(prediction_col, F.lit(None).cast("double"))
         names = [f"_measure_{j}" for j in range(self.num_features)]
-        clean = [F.coalesce(count_value(F.get(F.col(features_col), j)), F.lit(0.0)).alias(name)
-                 for j, name in enumerate(names)]
+        clean = [f"{_counted(f'get(`{features_col}`, {j})')} AS {name}" for j, name in enumerate(names)]
         # The generator keeps these columns apart.  Merged into the scores, the checks of
         # every measure would be repeated for every label, too much code to compile.
-        measured = df.select("*", F.inline(F.array(F.struct(*clean))))
-        candidates = []
+        measured = df.select("*", F.expr(f"inline(array(struct({', '.join(clean)})))"))
+        scores = []
         for label, prior, weights in zip(self.labels, self.log_prior, self.log_likelihood):
-            dot = reduce(add, [F.lit(w) * F.col(name) for w, name in zip(weights, names)])
-            candidates.append(F.struct((F.lit(prior) + dot).alias("score"), F.lit(-label).alias("neg_label")))
-        best = F.array_max(F.array(*candidates))
-        return measured.withColumn(prediction_col, (-best["neg_label"]).cast("double")).drop(*names)
+            dot = " + ".join(f"{_number(w)} * {name}" for w, name in zip(weights, names))
+            scores.append(f"struct({_number(prior)} + ({dot}) AS score, {_number(-label)} AS neg_label)")
+        best = F.expr(f"-array_max(array({', '.join(scores)})).neg_label")
+        return measured.withColumn(prediction_col, best).drop(*names)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one Parquet row at ``path``.
@@ -118,7 +128,7 @@ def class_statistics(
     more: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per label, and per value of ``more`` columns: ``n`` and the sums of each clamped feature (``s_0..s_{d-1}``)."""
-    sums = [F.sum(count_value(F.get(F.col(features_col), j))).alias(f"s_{j}") for j in range(width)]
+    sums = [F.expr(f"sum({_counted(f'get(`{features_col}`, {j})')}) AS s_{j}") for j in range(width)]
     return examples.groupBy(F.col(label_col).cast("double").alias("label"), *more).agg(
         F.count(F.lit(1)).alias("n"), *sums
     )

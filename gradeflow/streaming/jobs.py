@@ -6,15 +6,14 @@ output with ``foreachBatch`` into one sub-folder per micro-batch
 (``batch_id=<n>``), overwritten if the batch is replayed after a failure.
 A restart from the checkpoint therefore neither loses nor duplicates rows.
 
-* Replayed copies of a line or sample are removed by their id, whenever they
-  come; the state store holds one id per row.
-* Running totals (per file, per hour) are small aggregates kept in the state
-  store and written in full after each batch.
-* The current-samples table is merge-on-read: each batch appends the newest
-  revision it saw per sample, and reading the table keeps the highest
-  revision per sample over all batches, so a lower revision arriving later
-  never replaces a higher one.  Every so many batches the merged table is
-  written as a base, which bounds what a read has to merge.
+* Replayed copies are equal in every column, so a copy bears the arrival time of its
+  original.  The ids of each arrival day lie in a folder of their own beside the
+  checkpoint's progress, and a batch looks its rows up in the folders of the days it
+  holds.  No job keeps rows or ids in Spark's state store, which would grow forever.
+* Tables that sum up the stream (current samples, running totals) are merged on read:
+  each batch appends what it changes, and reading the table merges all batches.  Every
+  so many batches the merged table is written as a base, which bounds what a read has
+  to merge.  A table is thus complete at any time, also while a batch is being written.
 
 Rows may arrive in any order and any time late: no job drops a row for that.
 """
@@ -60,28 +59,65 @@ def _start(
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool,
-    output_mode: str = "append",
-    name: str | None = None,
 ) -> StreamingQuery:
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-    )
-    if name:
-        writer = writer.queryName(name)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _without_replays(rows: DataFrame, key: str) -> DataFrame:
-    """Drop replayed copies (same key), however late rows or copies arrive.
+def _without_replays(batch: DataFrame, batch_id: int, key: str, checkpoint: str) -> DataFrame:
+    """Rows of a batch that no earlier one had, once each, however late they come.
+
+    The new ids are written by day of arrival (``received_at``).  Folders of days that
+    can't be replayed any more may be deleted.
+    """
+    spark, seen = batch.sparkSession, f"{checkpoint.rstrip('/')}/seen-ids"
+    day = F.date_format("received_at", "yyyy-MM-dd")
+    once = batch.dropDuplicates([key])
+    days = [f"{seen}/day={r[0]}" for r in batch.select(day).distinct().collect()]
+    known = [path for path in days if path_exists(spark, path)]
+    if known:
+        # A batch that is run again must not meet the ids that it wrote itself.
+        schema = f"{key} {batch.schema[key].dataType.simpleString()}, {BATCH_COLUMN} long"
+        ids = spark.read.schema(schema).option("basePath", seen).parquet(*known)
+        once = once.join(ids.where(F.col(BATCH_COLUMN) < batch_id).select(key), key, "left_anti")
+    (once.select(key, day.alias("day"), F.lit(batch_id).cast("long").alias(BATCH_COLUMN)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", BATCH_COLUMN).parquet(seen))
+    return once
+
+
+# --- tables merged on read --------------------------------------------------
 
-    The state is one key per row ever seen.  A watermark would bound it, but would
-    also lose every row that comes later than it allows.
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _write_change(change: DataFrame, table: str, batch_id: int, merge: Merge, merge_every: int) -> None:
+    """Append what a batch changes, and now and then the merged table as a new base.
+
+    Older bases and batches stay for whoever still reads them.
     """
-    return rows.dropDuplicates([key])
+    _write_batch(change, f"{table}/changes", batch_id)
+    if (batch_id + 1) % merge_every == 0:
+        # A batch that is run again must not read the base that it replaces.
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in change.schema)
+        _write_batch(_merged(change.sparkSession, table, merge, schema, batch_id), f"{table}/base", batch_id)
+
+
+def _merged(spark: SparkSession, table: str, merge: Merge, schema: str, before: int | None = None) -> DataFrame:
+    """The table from its newest complete base (of a batch ``before`` the given one) and the batches after it."""
+    bases = sorted(int(name.split("=")[1]) for name in list_children(spark, f"{table}/base")
+                   if name.startswith(f"{BATCH_COLUMN}="))
+    for base in reversed(bases):
+        path = _batch_path(f"{table}/base", base)
+        if (before is None or base < before) and path_exists(spark, f"{path}/_SUCCESS"):
+            changes = read_batches(spark, f"{table}/changes", schema, after=base)
+            return merge(spark.read.parquet(path).unionByName(changes))
+    return merge(read_batches(spark, f"{table}/changes", schema))
+
+
+def _add_up(key: str, *counts: str) -> Merge:
+    return lambda rows: rows.groupBy(key).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 # --- current samples -------------------------------------------------------
@@ -98,39 +134,18 @@ def upsert_samples(
 ) -> StreamingQuery:
     """Keep the current-samples table at ``table`` up to date from a stream.
 
-    Every ``merge_every`` batches, the table so far is written as a new base;
-    reading it then merges the base with the few batches that came after.
-    Older bases and batches stay for whoever still reads them.  A table belongs
-    to one checkpoint.
+    A table belongs to one checkpoint.
     """
-    spark = samples.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(smp.latest_samples(batch), f"{table}/changes", batch_id)
-        if (batch_id + 1) % merge_every == 0:
-            # A batch that is run again must not read the base that it replaces.
-            _write_batch(_merged_samples(spark, table, batch_id), f"{table}/base", batch_id)
+        _write_change(smp.latest_samples(batch), table, batch_id, smp.latest_samples, merge_every)
 
     return _start(samples, handle, checkpoint, available_now)
 
 
-def _merged_samples(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Highest revision per sample, from the newest complete base (of a batch
-    ``before`` the given one) and the batches after it."""
-    bases = sorted(int(name.split("=")[1]) for name in list_children(spark, f"{table}/base")
-                   if name.startswith(f"{BATCH_COLUMN}="))
-    for base in reversed(bases):
-        path = _batch_path(f"{table}/base", base)
-        if (before is None or base < before) and path_exists(spark, f"{path}/_SUCCESS"):
-            changes = read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA, after=base)
-            return smp.latest_samples(spark.read.parquet(path).unionByName(changes))
-    return smp.latest_samples(read_batches(spark, f"{table}/changes", SAMPLES_SCHEMA))
-
-
 def current_samples(spark: SparkSession, table: str) -> DataFrame:
     """The current-samples table: highest revision per sample over all batches,
     with its times presented as instants."""
-    return as_instants(_merged_samples(spark, table), "measured_at", "received_at")
+    return as_instants(_merged(spark, table, smp.latest_samples, SAMPLES_SCHEMA), "measured_at", "received_at")
 
 
 # --- parsing lines ---------------------------------------------------------
@@ -148,19 +163,20 @@ def parse_lines(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse arriving lines into a records table and a quarantine table."""
-    distinct = _without_replays(lines, "line_id").withColumn(
-        "value", strip_line_break(F.col("value"))
-    )
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_lines(batch, width).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = _classified(batch, batch_id, checkpoint, width).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(ingest.good_records(classified), records, batch_id)
             _write_batch(ingest.quarantined(classified), quarantine, batch_id)
         finally:
             classified.unpersist()
 
-    return _start(distinct, handle, checkpoint, available_now)
+    return _start(lines, handle, checkpoint, available_now)
+
+
+def _classified(batch: DataFrame, batch_id: int, checkpoint: str, width: int) -> DataFrame:
+    lines = _without_replays(batch, batch_id, "line_id", checkpoint)
+    return ingest.classify_lines(lines.withColumn("value", strip_line_break(F.col("value"))), width)
 
 
 # --- scoring lines ---------------------------------------------------------
@@ -188,14 +204,10 @@ def score_lines(
     """Score arriving lines of files with ``role`` with a model loaded once
     for the run; good records' predictions are appended, bad lines go to
     quarantine."""
-    chosen = _files_with_role(lines, files, role)
-    distinct = _without_replays(chosen, "line_id").withColumn(
-        "value", strip_line_break(F.col("value"))
-    )
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_lines(batch, width).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = _classified(batch, batch_id, checkpoint, width).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = ingest.good_records(classified)
             scored = predict_kind(spark, kind, model, good, "prediction", "x")
@@ -206,13 +218,11 @@ def score_lines(
         finally:
             classified.unpersist()
 
-    return _start(distinct, handle, checkpoint, available_now)
+    return _start(_files_with_role(lines, files, role), handle, checkpoint, available_now)
 
 
 # --- running accuracy per file ---------------------------------------------
 
-FILE_ACCURACY_SCHEMA = "file_id bigint, n bigint, bad bigint, correct bigint, accuracy double"
-
 
 def accuracy_by_file(
     lines: DataFrame,
@@ -223,33 +233,29 @@ def accuracy_by_file(
     role: str = "test",
     width: int = DEFAULT_WIDTH,
     available_now: bool = True,
+    merge_every: int = 20,
 ) -> StreamingQuery:
-    """Running good/bad/correct counts per file with naive Bayes; the whole
-    (small) table of totals is rewritten after each batch."""
-    chosen = _files_with_role(lines, files, role)
-    distinct = _without_replays(chosen, "line_id").withColumn(
-        "value", strip_line_break(F.col("value"))
-    )
-    parsed = ingest.classify_lines(distinct, width)
+    """Running good/bad/correct counts per file with naive Bayes; :func:`file_accuracy` reads them."""
     good = F.col("reason").isNull()
-    scored = model.transform(parsed, "x")
-    totals = scored.groupBy("file_id").agg(
-        F.count_if(good).alias("n"),
-        F.count_if(~good).alias("bad"),
-        F.count_if(good & (F.col("prediction") == F.col("label"))).alias("correct"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("n") > 0).select(
-            "file_id", "n", "bad", "correct", (F.col("correct") / F.col("n")).alias("accuracy")
-        ).write.mode("overwrite").parquet(out)
+        counts = model.transform(_classified(batch, batch_id, checkpoint, width), "x").groupBy("file_id").agg(
+            F.count_if(good).alias("n"),
+            F.count_if(~good).alias("bad"),
+            F.count_if(good & (F.col("prediction") == F.col("label"))).alias("correct"),
+        )
+        _write_change(counts, out, batch_id, _add_up("file_id", "n", "bad", "correct"), merge_every)
 
-    return _start(totals, handle, checkpoint, available_now, output_mode="complete")
+    return _start(_files_with_role(lines, files, role), handle, checkpoint, available_now)
 
 
-# --- accuracy per hour of measurement --------------------------------------
+def file_accuracy(spark: SparkSession, table: str) -> DataFrame:
+    """``file_id, n, bad, correct, accuracy`` of each file with a good record, as far as its lines have come."""
+    totals = _merged(spark, table, _add_up("file_id", "n", "bad", "correct"), "file_id long, n long, bad long, correct long")
+    return totals.where("n > 0").select("*", (F.col("correct") / F.col("n")).alias("accuracy"))
 
-HOURLY_SCHEMA = "window_start timestamp, n bigint, correct bigint, accuracy double"
+
+# --- accuracy per hour of measurement --------------------------------------
 
 
 def accuracy_by_hour(
@@ -260,9 +266,11 @@ def accuracy_by_hour(
     width: int = DEFAULT_WIDTH,
     late_after: str = "24 hours",
     available_now: bool = True,
+    merge_every: int = 20,
 ) -> StreamingQuery:
     """Naive Bayes accuracy per hour of measurement over first revisions of
-    holdout samples received at most ``late_after`` after measurement."""
+    holdout samples received at most ``late_after`` after measurement.
+    :func:`hourly_accuracy` reads it."""
     on_time = F.col("received_at") <= F.col("measured_at") + F.expr(f"INTERVAL {late_after}")
     counted = samples.where(
         (F.col("revision") == 1)
@@ -271,25 +279,19 @@ def accuracy_by_hour(
         & (smp.split_of(F.col("sample_id")) == smp.HOLDOUT)
         & on_time
     )
-    distinct = _without_replays(counted, "sample_id")
-    label = (F.col("grade") - 1).cast("double")
-    scored = model.transform(distinct, "x").withColumn("hit", F.col("prediction") == label)
-    hourly = scored.groupBy(hour_start(F.col("measured_at")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("correct")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        as_instants(batch, "window_start").select(
-            "window_start",
-            "n",
-            "correct",
-            (F.col("correct") / F.col("n")).alias("accuracy"),
-        ).write.mode("overwrite").parquet(out)
+        scored = model.transform(_without_replays(batch, batch_id, "sample_id", checkpoint), "x")
+        counts = scored.groupBy(hour_start(F.col("measured_at")).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("prediction") == (F.col("grade") - 1).cast("double")).alias("correct"),
+        )
+        _write_change(counts, out, batch_id, _add_up("window_start", "n", "correct"), merge_every)
 
-    return _start(hourly, handle, checkpoint, available_now, output_mode="complete")
+    return _start(counted, handle, checkpoint, available_now)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def hourly_accuracy(spark: SparkSession, table: str) -> DataFrame:
+    """``window_start, n, correct, accuracy`` of each hour, as far as its samples have come."""
+    totals = _merged(spark, table, _add_up("window_start", "n", "correct"), "window_start timestamp_ntz, n long, correct long")
+    return as_instants(totals, "window_start").select("*", (F.col("correct") / F.col("n")).alias("accuracy"))

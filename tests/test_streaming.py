@@ -145,7 +145,7 @@ def test_score_and_file_accuracy_streams(spark, scratch):
     )
     run_in_drops(
         spark, rows, LINES, f"{scratch}/landing-b",
-        lambda src: jobs.accuracy_by_file(src, files, model, f"{scratch}/totals", f"{scratch}/ck-b"),
+        lambda src: jobs.accuracy_by_file(src, files, model, f"{scratch}/totals", f"{scratch}/ck-b", merge_every=2),
     )
     lines = distinct_lines(spark.createDataFrame(rows, LINES)).where("file_id in (1, 2)")
     classified = ingest.classify_lines(lines)
@@ -154,7 +154,7 @@ def test_score_and_file_accuracy_streams(spark, scratch):
     got = jobs.read_batches(spark, f"{scratch}/pred", jobs.PREDICTIONS_SCHEMA)
     assert sorted(got.collect()) == sorted(want.collect())
 
-    totals = {r["file_id"]: r for r in spark.read.parquet(f"{scratch}/totals").collect()}
+    totals = {r["file_id"]: r for r in jobs.file_accuracy(spark, f"{scratch}/totals").collect()}
     for fid in (1, 2):
         mine = classified.where(F.col("file_id") == fid)
         good = ingest.good_records(mine)
@@ -183,7 +183,7 @@ def test_hourly_accuracy_stream_drops_late_rows(spark, scratch):
         spark, rows, SAMPLES, f"{scratch}/landing",
         lambda src: jobs.accuracy_by_hour(src, model, f"{scratch}/hourly", f"{scratch}/ck"),
     )
-    got = {r["window_start"]: (r["n"], r["correct"]) for r in spark.read.parquet(f"{scratch}/hourly").collect()}
+    got = {r["window_start"]: (r["n"], r["correct"]) for r in jobs.hourly_accuracy(spark, f"{scratch}/hourly").collect()}
     kept = {}
     for sid, rev, lab, measured, received, x, grade in {r[0]: r for r in rows}.values():
         if sid % 5 or received - measured > timedelta(hours=24):
@@ -199,3 +199,18 @@ def test_hourly_accuracy_stream_drops_late_rows(spark, scratch):
     )
     want = {r["h"]: (r["n"], r["c"]) for r in scored.collect()}
     assert got == want
+
+
+def test_replays_are_looked_up_by_day_without_growing_state(spark, scratch):
+    """A month of lines, a day in each batch, with replays of the day before and one very late line."""
+    rows = {day: [(100 * day + i, 1, i, "7;1", T0 + timedelta(days=day)) for i in range(20)] for day in range(6)}
+    late = (9999, 1, 1, "7;1", T0 - timedelta(days=300))
+    for day in rows:
+        batch = rows[day] + (rows[day - 1][:5] if day else []) + ([late, late] if day in (3, 5) else [])
+        spark.createDataFrame(batch, LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        source = spark.readStream.schema(LINES).parquet(f"{scratch}/landing")
+        jobs.parse_lines(source, f"{scratch}/records", f"{scratch}/quarantine", f"{scratch}/ck").awaitTermination()
+    ids = [r["line_id"] for r in jobs.read_batches(spark, f"{scratch}/quarantine", jobs.QUARANTINE_SCHEMA).collect()]
+    assert sorted(ids) == sorted([r[0] for some in rows.values() for r in some] + [9999])
+    assert not os.path.exists(f"{scratch}/ck/state")
+    assert sorted(os.listdir(f"{scratch}/ck/seen-ids/day=2026-02-02")) == ["batch_id=1"]

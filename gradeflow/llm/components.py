@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.tables import keep
@@ -10,8 +10,7 @@ from gradeflow.llm.tables import keep
 
 def _to_least(links: DataFrame) -> DataFrame:
     """Link every neighbour ``b`` of a node ``a``, and ``a`` itself, to their least one."""
-    least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return links.join(least, "a")
+    return links.withColumn("m", F.least("a", F.min("b").over(Window.partitionBy("a"))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,7 +20,8 @@ def components(links: DataFrame) -> DataFrame:
     repeats; rows with a null or with equal ends count for nothing.  Each round
     hangs all neighbours of a node on the least of them, seen first from above and
     then from below, until only stars are left: about as many rounds as the
-    logarithm of the longest chain.  No node's links are gathered in one place.
+    logarithm of the longest chain.  A node's links are looked through by one task,
+    which may spill them.
     """
     links = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a is not null and b is not null and a <> b").distinct(), "links")
@@ -33,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        above = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        above = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         below = _to_least(above)
         links = keep(below.select("a", F.col("m").alias("b")).unionByName(
             below.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "links")

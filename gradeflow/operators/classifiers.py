@@ -174,12 +174,21 @@ def predict_ml(
     return model.transform(framed, params).drop(VECTOR_COL)
 
 
+# Nodes up to which a forest is printed in one piece.  Each call takes a while, however
+# short its answer, but the text of a large forest would fill the driver.
+NODES_PRINTED_AT_ONCE = 1_500_000
+
+
 def leaf_classes(forest: RandomForestClassificationModel) -> list[bytes]:
     """Class of each leaf of each tree, leaves from left to right, one byte each.
 
-    Read from the trees in memory, one at a time.
+    Read from the printed form of the trees in memory.
     """
-    return [bytes(int(c) for c in re.findall(r"Predict: (\d+)", tree.toDebugString)) for tree in forest.trees]
+    if forest.totalNumNodes <= NODES_PRINTED_AT_ONCE:
+        trees = re.split(r"\n +Tree \d+ \(weight", forest.toDebugString)[1:]
+    else:
+        trees = (tree.toDebugString() for tree in forest._java_obj.trees())
+    return [bytes(map(int, re.findall(r"Predict: (\d+)", tree))) for tree in trees]
 
 
 def _times(array: str, value: bytes) -> Column:
@@ -196,7 +205,7 @@ def predict_by_vote(
     params = {forest.predictionCol: "", forest.rawPredictionCol: "", forest.probabilityCol: "", forest.leafCol: "_leaf"}
     framed = df.withColumn(VECTOR_COL, array_to_vector(F.col(features_col)))
     reached = forest.transform(framed, params).drop(VECTOR_COL)
-    trees = F.array(*[F.lit(classes) for classes in forest._leaf_classes])
+    trees = F.expr(f"array({', '.join(f"X'{classes.hex()}'" for classes in forest._leaf_classes)})")
     votes = F.zip_with(vector_to_array("_leaf"), trees, lambda leaf, classes: F.substring(classes, leaf.cast("int") + 1, F.lit(1)))
     counted = reached.withColumn("_votes", votes)
     counts = F.array(*[_times("_votes", bytes([c])) for c in range(forest.numClasses)])

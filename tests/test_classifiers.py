@@ -86,6 +86,14 @@ def test_forest_hard_vote_is_the_majority_of_tree_votes(spark):
     assert len(hard) == 200
 
 
+def test_leaf_classes_are_the_same_however_the_forest_is_printed(spark, monkeypatch):
+    forest = clf.fit_random_forest(conflicting(spark, 300), num_trees=4)
+    at_once = clf.leaf_classes(forest)
+    monkeypatch.setattr(clf, "NODES_PRINTED_AT_ONCE", 0)
+    assert at_once == clf.leaf_classes(forest)
+    assert [len(classes) for classes in at_once] == [(tree.numNodes + 1) // 2 for tree in forest.trees]
+
+
 def test_forest_trees_table(spark):
     forest = clf.fit_random_forest(conflicting(spark, 300), num_trees=7)
     rows = clf.forest_trees(spark, forest).collect()

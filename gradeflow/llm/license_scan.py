@@ -4,11 +4,13 @@ Notices are fingerprinted by winnowing: of every few consecutive word runs the o
 with the least hash is kept, so any longer stretch that a text shares with a notice
 holds a kept run.  Those runs form an inverted index, in which every run of every
 text is looked up; each hit is confirmed by aligning the notice with the text in a
-narrow band around it.
+narrow band around it.  Edited words are allowed, but not in what tells licenses apart:
+the names and versions in the text must be those of the notice.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,6 +25,8 @@ RUN_WORDS = 3
 WINDOW = 2
 BAND = 4
 LEAST_COVERAGE = 0.8
+#: Words that tell one license from another, and version numbers.
+_NAMES = re.compile(r"\b(?:affero|lesser|library|general|apache|mozilla|mit|cc|attribution|non-?commercial|no-?deriv\w*|share-?alike|nc|nd|sa)\b|\bv?(\d+(?:\.\d+)*)\b")
 FOUND = "doc_id long, license string, coverage double, start_word int, end_word int"
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
@@ -41,12 +45,16 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _BEGINS = ("This work is licensed", "Licensed")
 _GNU = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
 
 #: Common notices, and the whole text of short licenses, by SPDX identifier.
 NOTICES = (
     *((name, f"{begin} under the GNU {kind} Public License, version {version}.") for name, kind, version in _GNU for begin in _BEGINS),
-    *((f"CC-{name}-4.0", f"{begin} under a Creative Commons {kind} 4.0 International License.")
-      for name, kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")) for begin in _BEGINS),
+    *((f"CC-{name}-{version[:3]}", f"{begin} under a Creative Commons {kind} {version} License.")
+      for name, kind in _CREATIVE_COMMONS for version in ("4.0 International", "3.0 Unported") for begin in _BEGINS),
     *((name, f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
       for name, kind, version in _GNU),
     ("BSD-2-Clause", _BSD + _BSD_WARRANTY),
@@ -73,10 +81,17 @@ def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(view.argmin(1) + np.arange(len(view)))
 
 
+def names_in(text: str) -> list[str]:
+    """License names and versions in ``text``, in order; none if it names no license."""
+    found = [(m[1] or m[0].replace("-", "")[:7], m[1] is None) for m in _NAMES.finditer(text.lower())]
+    return [re.sub(r"(\.0)+$", "", name) for name, _ in found] if any(named for _, named in found) else []
+
+
 def find_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row for each notice found: ``coverage`` (share of its words that align) and its span in words.
 
-    Spans count from 0, ends excluded.  Of notices that overlap, the one with the best
+    A notice that names a license is found only where the text gives the same names and
+    versions.  Spans count from 0, ends excluded.  Of notices that overlap, the one with the best
     alignment comes out; repeats in one text come out once each.  Null and empty texts hold none; notices of
     fewer than three words are never found.
     """
@@ -87,7 +102,7 @@ def find_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOT
     hashes = np.concatenate([np.zeros(0, np.uint64), *(r[p] for r, p in zip(runs, places, strict=True))])
     order = np.argsort(hashes, kind="stable")
     index = Seeds(hashes[order], np.repeat(np.arange(len(each)), [len(p) for p in places])[order], np.concatenate([np.zeros(0, np.int64), *places])[order])
-    names = [name for name, _ in notices]
+    names = [(name, names_in(text)) for name, text in notices]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,14 +115,14 @@ def find_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOT
     return documents.select("doc_id", "text").mapInArrow(scan, FOUND)
 
 
-def _notices_in(texts: pa.Array, names: list[str], notices: list[np.ndarray], index: Seeds) -> list[tuple]:
+def _notices_in(texts: pa.Array, names: list[tuple[str, list[str]]], notices: list[np.ndarray], index: Seeds) -> list[tuple]:
     words = split_words(texts, lower=True)
     inside = np.flatnonzero(windows_inside(words, RUN_WORDS))
     at, seed = index.find(window_hashes(words.hashes, RUN_WORDS)[inside])
     at, found = inside[at], []
     doc = np.searchsorted(words.bounds, at, side="right") - 1
     for which in np.unique(index.items[seed]):
-        own, size = index.items[seed] == which, len(notices[which])
+        own, size, (name, wanted) = index.items[seed] == which, len(notices[which]), names[which]
         start = np.unique(np.stack([doc[own], at[own] - index.places[seed[own]]], 1), axis=0)
         least = LEAST_COVERAGE * MATCH * size
         for lo in range(0, len(start), step := max(1, min(4096, 8_000_000 // (size * (size + 2 * BAND))))):
@@ -117,10 +132,13 @@ def _notices_in(texts: pa.Array, names: list[str], notices: list[np.ndarray], in
             windows = np.where(there, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], np.uint64(0))
             # No alignment scores more than all words of the window that the notice has, too.
             enough = np.flatnonzero(MATCH * np.isin(windows, notices[which]).sum(1) >= least)
-            for (owner, first), (score, a, b, _, _) in zip(part[enough], align(notices[which], windows[enough], BAND), strict=True):
-                base = int(first - BAND - words.bounds[owner])
-                if score >= least:
-                    found.append((int(owner), -score, -score / (MATCH * size), base + a, base + b, names[which]))
+            for (owner, first), (score, a, b, from_word, to_word) in zip(part[enough], align(notices[which], windows[enough], BAND), strict=True):
+                begin, end = words.bounds[owner:owner + 2]
+                base = int(first - BAND - begin)
+                # Changed words at either end are not aligned, but may be the version.
+                lo, hi = max(begin, first - BAND + a - from_word), min(end, first - BAND + b + size - to_word)
+                if score >= least and (not wanted or names_in(words.data[words.starts[lo]:words.ends[hi - 1]].tobytes().decode()) == wanted):
+                    found.append((int(owner), -score, -score / (MATCH * size), base + a, base + b, name))
     best: dict[int, list[tuple]] = {}
     for owner, _, coverage, a, b, name in sorted(found):
         own = best.setdefault(owner, [])

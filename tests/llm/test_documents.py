@@ -161,6 +161,22 @@ def test_the_best_aligned_license_is_reported_with_its_whole_text(spark):
     assert all((r["start_word"], r["end_word"]) == (2, 2 + len(rows[r["doc_id"]][1].split())) for r in found if r["doc_id"] >= 3)
 
 
+@pytest.mark.parametrize("text, license", [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("This work is licensed under a Creative Commons Attribution 2.5 Generic License.", None),
+    ("Licensed under the Apache License, Version 1.1.", None),
+    ("This work is licensed under the GNU General Public License, version 1.", None),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.0;", "GPL-3.0"),
+    ("This book is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+])
+def test_names_and_versions_of_licenses_must_match(spark, text, license):
+    rows = license_scan.find_licenses(spark.createDataFrame([(1, f"some words {text} and more")], "doc_id long, text string")).collect()
+    assert [r["license"] for r in rows] == ([license] if license else [])
+
+
 def test_base_scores_are_exact_and_the_mixture_predicts_better(spark, documents, texts):
     import collections
     import math

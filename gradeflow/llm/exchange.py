@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.tables import parts
+from gradeflow.llm.tables import parts, stored
 
 QUESTIONS = "block long, range long, keys binary, facts binary"
 ANSWERS = "block long, range long, answer binary"
@@ -28,8 +28,10 @@ _DROPPED, _GAP = np.uint64(16), np.uint64(0xFFFFFFFF)
 
 def in_blocks(documents: DataFrame, *more: Column, least: int = 1) -> tuple[DataFrame, int]:
     """Documents with their block number, and the number of ranges for the answers."""
+    documents = stored(documents, "documents")
     blocks = max(least, parts(documents, BLOCK_MB))
-    return documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text", *more), max(4, blocks // 3)
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    return documents.select(F.pmod(place, F.lit(blocks)).alias("block"), "doc_id", "text", *more), max(4, blocks // 3)
 
 
 def edge(number: int, ranges: int) -> np.uint64:

@@ -38,7 +38,7 @@ class _Block:
     """Tokens of one block of documents, and its distinct words and pairs."""
 
     def __init__(self, table: pa.Table, ranges: int) -> None:
-        self.ids, self.ranges = table["doc_id"].to_numpy(), ranges
+        self.ids, self.ranges = table["doc_id"], ranges
         words = split_words(table["text"].combine_chunks(), lower=True)
         self.ends = words.bounds[1:] + np.arange(1, len(self.ids) + 1)
         self.starts = words.bounds[:-1] + np.arange(len(self.ids))
@@ -118,7 +118,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     Tokens are the text's words, A-Z folded, and one end.  ``n_known`` tokens occur
     in training texts, which have ``train_tokens``.  ``base_score`` is the log10
     probability under the smoothed word shares alone, ``score`` under the mixture.
-    A null text counts as empty and is just an end.
+    A null text counts as empty and is just an end.  Ids may be null or repeated.
     """
     blocks, ranges = exchange.in_blocks(documents, F.col("learn"), least=LEAST_BLOCKS)
 
@@ -147,7 +147,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         bucket, pair, word, smooth = block.estimates(counts, total, distinct)
         mixed = (weights[bucket] * np.stack([pair, word, smooth], 1)).sum(1)
         sums = [np.add.reduceat(x, block.starts) for x in (word > 0, np.log10(smooth), np.log10(mixed))]
-        return pa.table({"doc_id": pa.array(block.ids), "n_tokens": pa.array(block.ends - block.starts), "n_known": pa.array(sums[0].astype(np.int64)),
+        return pa.table({"doc_id": block.ids, "n_tokens": pa.array(block.ends - block.starts), "n_known": pa.array(sums[0].astype(np.int64)),
                          "train_tokens": pa.array(np.full(len(block.ids), total)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)

@@ -109,10 +109,12 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     Lengths must lie between 1 and ``capacity``.  Every sequence is filled from 0
     without holes.  An empty table gives an empty table.  ``pieces`` should be a
-    stored table, as it is read twice.
+    stored table, as it is read twice.  Repeated and missing ids are pieces like others.
     """
     spark = pieces.sparkSession
     blocks = max(parts(pieces, 4), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Rows that share an id are told apart by their other columns, so ranks are the same when a task is repeated.
+    order = ["doc_id", "piece", *(c for c in pieces.columns if c not in ("doc_id", "piece", "length"))]
     pieces = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
     before = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     counts = keep(pieces.groupBy("length", "_block").agg(F.count("*").alias("_n")), "length-counts")
@@ -122,7 +124,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     places = spark.createDataFrame(plan_places(totals, capacity), PLACES).withColumnRenamed("length", "_length")
     ranked = (
         pieces
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_block").orderBy("doc_id", "piece")) - 1)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_block").orderBy(*order)) - 1)
         .join(counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"),
               ["length", "_block"])
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
@@ -144,10 +146,10 @@ def packed_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     of a sequence's pieces in order, as unsigned little-endian 32-bit numbers.  A
     sequence gathers at most ``capacity`` tokens.
     """
-    places = pack(pieces.select("doc_id", "piece", "length"), capacity)
-    inner = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
+    # Missing ids would be skipped as list entries, but not inside a struct.
+    inner = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
-        pieces.select("doc_id", "piece", "ids").join(places, ["doc_id", "piece"]).groupBy("sequence_id")
+        pack(pieces.select("doc_id", "piece", "length", "ids"), capacity).groupBy("sequence_id")
         .agg(inner.alias("pieces"), F.sum("length").alias("n_tokens"))
         .select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "n_tokens",
                 F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"))

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from gradeflow.llm import exchange
 from gradeflow.llm.words import Words, split_words, text_bytes, window_hashes, windows_inside
 
+#: Stands for a missing id: later than all others.
+_LAST = np.iinfo(np.int64).max - 1
 KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
@@ -34,7 +36,7 @@ class _Block:
 
     def __init__(self, table: pa.Table, window: int, ranges: int) -> None:
         self.window, self.anchor, self.ranges = window, (window + 1) // 2, ranges
-        self.ids = table["doc_id"].to_numpy()
+        self.ids = table["doc_id"].fill_null(_LAST).to_numpy()
         self.texts = table["text"].combine_chunks()
         self.words = split_words(self.texts)
         self.places = np.flatnonzero(windows_inside(self.words, self.anchor))
@@ -108,7 +110,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, keep_layout: bool = F
     kept words are joined by single spaces, or with ``keep_layout`` followed by the
     white space they had, so that a text that loses nothing stays as it is.  Null and empty texts have no words and
     an empty ``kept_text``; rows that share an id don't count as earlier than each
-    other.
+    other.  Rows without an id come after all that have one, and count as sharing theirs.
     """
     blocks, ranges = exchange.in_blocks(documents)
 
@@ -154,7 +156,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, keep_layout: bool = F
             words, (lo, hi) = (text or b"").split(), block.words.bounds[i:i + 2]
             texts.append(b" ".join(words if kept[i + 1] - kept[i] == hi - lo else compress(words, keep[lo:hi])))
         counts = block.words.counts
-        return pa.table([pa.array(block.ids), pa.array(counts), pa.array(counts - np.diff(kept)), pa.array(texts, pa.binary()).cast(pa.string())],
+        return pa.table([table["doc_id"], pa.array(counts), pa.array(counts - np.diff(kept)), pa.array(texts, pa.binary()).cast(pa.string())],
                         names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     hits = exchange.answer(blocks.groupBy("block").applyInArrow(ask_anchors, exchange.QUESTIONS), _shared_anchors)

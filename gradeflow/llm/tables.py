@@ -21,6 +21,12 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` if it reads one stored table, else a written copy, whose size is known."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return df if leaves.size() == 1 and leaves.head().nodeName().startswith("LogicalRelation") else keep(df, name)
+
+
 def stored_bytes(df: DataFrame) -> int:
     """Size of ``df`` as the optimizer knows it (file sizes for a stored table)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

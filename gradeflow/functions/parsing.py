@@ -38,6 +38,10 @@ _NUMBER_BODY = r"[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-
 _PADDING = r"[\x00-\x20]*"
 NUMBER_PATTERN = r"\A" + _PADDING + "(" + _NUMBER_BODY + ")" + _PADDING + r"\z"
 
+# NaN in any letter case, as other programs write it.
+ANY_NAN_PATTERN = r"\A" + _PADDING + r"[+-]?(?i:nan)" + _PADDING + r"\z"
+BYTE_ORDER_MARK = "\ufeff"
+
 # A model-type argument: optional sign and decimal digits, nothing else.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -79,6 +83,27 @@ def parse_all(fields: Column) -> Column:
     return F.transform(fields, parse_number)
 
 
+def mend_number(field: Column) -> Column:
+    """Like :func:`parse_number`, but also reads a decimal comma and NaN in any letter case.
+
+    Two commas never make a number, so all can be read as points.
+    """
+    return F.coalesce(
+        parse_number(F.translate(field, ",", ".")),
+        F.when(field.rlike(ANY_NAN_PATTERN), F.lit(float("nan"))),
+    )
+
+
+def strip_byte_order_mark(value: Column) -> Column:
+    """Remove one byte order mark from the start of a line."""
+    return F.when(value.startswith(BYTE_ORDER_MARK), value.substr(F.lit(2), F.length(value))).otherwise(value)
+
+
+def record_text(label: Column, x: Column) -> Column:
+    """A record as a line of a delivered file: the measures and the grade."""
+    return F.concat_ws(FIELD_DELIMITER, x.cast("array<string>"), (label + F.lit(LABEL_OFFSET)).cast("int").cast("string"))
+
+
 def feature_part(values: Column) -> Column:
     """All parsed fields but the last (empty when there is only one)."""
     return F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0)))

@@ -32,6 +32,8 @@ from gradeflow.functions.times import as_instants, hour_start
 from gradeflow.functions.vectors import usable_features
 from gradeflow.operators import ingest
 from gradeflow.operators import samples as smp
+from gradeflow.operators.naive_bayes import fit_naive_bayes
+from gradeflow.operators.store import NAIVE_BAYES, model_path, save_model
 from gradeflow.plans.modeling import predict_kind
 from gradeflow.session import list_children, path_exists
 
@@ -148,6 +150,35 @@ def current_samples(spark: SparkSession, table: str) -> DataFrame:
     return as_instants(_merged(spark, table, smp.latest_samples, SAMPLES_SCHEMA), "measured_at", "received_at")
 
 
+# --- training ---------------------------------------------------------------
+
+
+def train_naive_bayes(
+    samples: DataFrame, store_root: str, table: str, checkpoint: str, width: int = DEFAULT_WIDTH,
+    available_now: bool = True, merge_every: int = 20,
+) -> StreamingQuery:
+    """Keep the naive Bayes model of the store up to date with the samples that have arrived.
+
+    After each batch the model is that of the highest revision of every sample so far.
+    It is fitted on the merged table at ``table``, in one aggregation, and not by taking
+    old values off running sums: rounding would then depend on the batches, and an
+    infinite measure could never be taken back.  Nothing is saved before the first
+    training example.
+    """
+    def merge(rows: DataFrame) -> DataFrame:
+        return smp.latest_samples(rows, smp.EXAMPLE_COLUMNS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_change(merge(batch), table, batch_id, merge, merge_every)
+        current = _merged(batch.sparkSession, table, merge, "sample_id bigint, revision int, x array<double>, grade int")
+        model = fit_naive_bayes(smp.labeled_vectors(current, width).where(F.col("split") == smp.TRAIN), width)
+        path = model_path(store_root, NAIVE_BAYES)
+        if model.labels or path_exists(batch.sparkSession, path):
+            save_model(batch.sparkSession, NAIVE_BAYES, model, path)
+
+    return _start(samples, handle, checkpoint, available_now)
+
+
 # --- parsing lines ---------------------------------------------------------
 
 RECORDS_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, label double, x array<double>"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradeflow.operators import ingest
 from gradeflow.operators import samples as smp
 from gradeflow.operators.naive_bayes import fit_naive_bayes
-from gradeflow.operators.store import NAIVE_BAYES
+from gradeflow.operators.store import NAIVE_BAYES, load_model, model_path
 from gradeflow.sources.landing import distinct_lines
 from gradeflow.streaming import jobs
 
@@ -214,3 +214,20 @@ def test_replays_are_looked_up_by_day_without_growing_state(spark, scratch):
     assert sorted(ids) == sorted([r[0] for some in rows.values() for r in some] + [9999])
     assert not os.path.exists(f"{scratch}/ck/state")
     assert sorted(os.listdir(f"{scratch}/ck/seen-ids/day=2026-02-02")) == ["batch_id=1"]
+
+
+def test_streamed_model_follows_corrections(spark, scratch):
+    """Made-up samples of two measures: corrections move, spoil and outrun earlier revisions."""
+    def row(sample, revision, x, grade, hour):
+        return (sample, revision, "lab-a", T0, T0 + timedelta(hours=hour), x, grade)
+
+    rows = [row(i, 1, [float(i), 2.0], 1 + i % 3, i) for i in range(1, 13)]
+    rows += [row(1, 2, [5.0, float("inf")], 4, 20), row(1, 3, [5.0, 1.0], 2, 21), row(2, 2, None, 3, 22), row(3, 3, [1.0, 1.0], 9, 23),
+             row(3, 2, [7.0, 7.0], 8, 24), rows[3], row(5, 1, [0.0, 0.0], 1, 25), row(6, 2, [1.5, 1.5], None, 26)]
+    store = f"{scratch}/store"
+    for drops, name in ((4, "few"), (7, "many")):
+        run_in_drops(spark, rows, SAMPLES, f"{scratch}/{name}/landing", lambda source: jobs.train_naive_bayes(
+            source, f"{store}-{name}", f"{scratch}/{name}/samples", f"{scratch}/{name}/checkpoint", width=2, merge_every=3), drops)
+        want = fit_naive_bayes(smp.labeled_vectors(smp.latest_samples(spark.createDataFrame(rows, SAMPLES)), 2).where("split = 'train'"), 2)
+        assert load_model(spark, NAIVE_BAYES, model_path(f"{store}-{name}", NAIVE_BAYES)) == want
+    assert 3.0 not in want.labels and 8.0 in want.labels

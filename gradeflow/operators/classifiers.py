@@ -18,6 +18,8 @@ aggregated per input partition, so the training rows are kept in about one
 partition per few thousand rows (see :func:`training_partitions`) rather than in however
 many partitions the upstream shuffle produced.
 
+A decision tree on many rows is grown in branches (:mod:`gradeflow.operators.deep_trees`).
+
 Forest voting.  ``RandomForestClassificationModel.transform`` averages each
 tree's leaf class shares (a soft vote).  For a hard vote, where every tree casts
 one vote for its leaf's majority class, the forest names the leaf that a row
@@ -42,6 +44,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import NUM_CLASSES
+from gradeflow.operators.deep_trees import fit_deep_tree
 from gradeflow.session import new_run_dir
 
 VECTOR_COL = "_vector"
@@ -126,10 +129,17 @@ def decision_tree(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: in
     )
 
 
+# Rows up to which pyspark.ml grows all levels of a decision tree.
+WHOLE_TREE_ROWS = 50_000
+
+
 def fit_decision_tree(
     examples: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = TREE_SEED
 ) -> DecisionTreeClassificationModel:
-    return decision_tree(max_depth, max_bins, seed).fit(ml_frame(examples))
+    tree = decision_tree(max_depth, max_bins, seed)
+    if examples.count() > WHOLE_TREE_ROWS:
+        return fit_deep_tree(examples, tree, NUM_CLASSES, ml_frame)
+    return tree.fit(ml_frame(examples))
 
 
 def fit_random_forest(

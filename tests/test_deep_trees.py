@@ -32,6 +32,17 @@ def test_tree_with_branches_equals_the_whole_one(spark, monkeypatch, branch_rows
     assert hits[0] == hits[1]
 
 
+def test_depth_limit_holds_across_branches(spark, monkeypatch, scratch):
+    monkeypatch.setattr(clf, "WHOLE_TREE_ROWS", 0)
+    monkeypatch.setattr(deep_trees, "TOP_LEVELS", 2)
+    tree = clf.fit_decision_tree(samples(spark), max_depth=5)
+    assert tree.depth == 5
+    tree.write().overwrite().save(f"{scratch}/dtModel")
+    nodes = clf.tree_nodes(spark, f"{scratch}/dtModel").collect()
+    assert sorted(r["node_id"] for r in nodes) == list(range(tree.numNodes))
+    assert {r["threshold"] % 0.5 for r in nodes if not r["is_leaf"]} == {0.0}
+
+
 def test_branch_splits_at_the_purest_cut_and_joins_equal_leaves():
     bins = np.array([[0, 5], [1, 5], [2, 5], [3, 5]], np.int8)
     found = deep_trees.grow_branch(bins, np.array([2, 2, 7, 7]), np.array([1.0, 3.0, 1.0, 1.0]), 30, 10, 32)

@@ -52,3 +52,15 @@ def test_branch_splits_at_the_purest_cut_and_joins_equal_leaves():
     # The best split makes the leaves purer, yet both predict class 2.
     same = deep_trees.grow_branch(np.array([[0], [1], [1]], np.int8), np.array([2, 2, 7]), np.array([3.0, 2.0, 1.0]), 30, 10, 32)
     assert same["left"].tolist() == [-1] and same["counts"][0, 7] == 1
+
+
+def test_cuts_found_from_rows_equal_those_from_counts_of_every_bin():
+    rng = np.random.default_rng(4)
+    node, labels = rng.integers(0, 60, 500), rng.integers(0, 10, 500)
+    order = np.lexsort((labels, node))
+    node, labels, value, weights = np.unique(node, return_inverse=True)[1][order], labels[order], rng.integers(0, 32, 500), rng.integers(1, 4, 500)
+    counts = np.zeros((node.max() + 1, 10), np.int64)
+    np.add.at(counts, (node, labels), weights)
+    few = deep_trees._NodeRows(node, labels, weights, counts, 32)
+    for found, expected in zip(few.best_cuts(value), deep_trees._cuts_by_bin(node, value, labels, weights, counts, 32)):
+        assert found.tolist() == expected.tolist()

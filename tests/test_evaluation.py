@@ -135,6 +135,15 @@ def test_tuning_chooses_without_the_holdout_split_and_saves_the_choice(spark, ta
     assert [r["holdout_accuracy"] for r in again] != [r["holdout_accuracy"] for r in got]
 
 
+def test_tuning_grows_trees_on_many_rows_in_branches(spark, tables, monkeypatch):
+    grown = []
+    monkeypatch.setattr(evaluation.clf, "WHOLE_TREE_ROWS", 0)
+    monkeypatch.setattr(evaluation.clf, "fit_deep_tree", lambda rows, tree, *more: grown.append(tree.getMaxDepth()) or tree.fit(evaluation.clf.ml_frame(rows)))
+    got = [r for r in evaluation.tune_model_settings(spark, tables).collect() if r["model"] == DECISION_TREE]
+    assert sorted(grown[:-1]) == [d for d in (5, 10, 20, 30) for _ in range(4)]
+    assert [float(grown[-1])] == [r["setting"] for r in got if r["chosen"]]
+
+
 def test_importance_equals_predicting_with_one_measure_at_its_mean(spark, tables):
     rows = latest(made_up_samples())
     train, holdout = [r for r in rows if r[0] % 5], [r for r in rows if r[0] % 5 == 0]

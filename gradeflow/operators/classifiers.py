@@ -18,8 +18,9 @@ aggregated per input partition, so the training rows are kept in about one
 partition per few thousand rows (see :func:`training_partitions`) rather than in however
 many partitions the upstream shuffle produced.
 
-A decision tree on many rows is grown in branches (:mod:`gradeflow.operators.deep_trees`), and a
-forest on many rows is a table (:mod:`gradeflow.operators.deep_forest`).
+A decision tree on many rows is grown in branches (:mod:`gradeflow.operators.deep_trees`).  On still
+more rows its nodes would fill Spark's driver, so it is a table, as a forest on many rows is
+(:mod:`gradeflow.operators.deep_forest`).
 
 Forest voting.  ``RandomForestClassificationModel.transform`` averages each
 tree's leaf class shares (a soft vote).  For a hard vote, where every tree casts
@@ -45,9 +46,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.parsing import NUM_CLASSES
-from gradeflow.operators.deep_forest import DeepForest, fit_deep_forest
+from gradeflow.operators.deep_forest import DeepForest, fit_deep_forest, fit_table_tree
 from gradeflow.operators.deep_trees import fit_deep_tree
-from gradeflow.session import new_run_dir
+from gradeflow.session import new_run_dir, path_exists
 
 VECTOR_COL = "_vector"
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES, "name": "label"}}
@@ -126,15 +127,18 @@ def decision_tree(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: in
     )
 
 
-# Rows up to which pyspark.ml grows all levels of a decision tree.
-WHOLE_TREE_ROWS = 50_000
+# Rows up to which pyspark.ml grows all levels of a decision tree, and up to which it keeps the nodes on the driver.
+WHOLE_TREE_ROWS, HELD_TREE_ROWS = 50_000, 100_000
 
 
 def fit_decision_tree(
     examples: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = TREE_SEED
-) -> DecisionTreeClassificationModel:
+) -> DecisionTreeClassificationModel | DeepForest:
+    n_rows = examples.count()
+    if n_rows > HELD_TREE_ROWS:
+        return fit_table_tree(examples, max_depth, max_bins, NUM_CLASSES)
     tree = decision_tree(max_depth, max_bins, seed)
-    if examples.count() > WHOLE_TREE_ROWS:
+    if n_rows > WHOLE_TREE_ROWS:
         return fit_deep_tree(examples, tree, NUM_CLASSES, ml_frame)
     return tree.fit(ml_frame(examples))
 
@@ -238,6 +242,10 @@ def tree_nodes(spark: SparkSession, tree_path: str, out: str | None = None) -> D
     themselves, which doubles their length, until all end at the root: five rounds
     for the deepest tree there can be.
     """
+    out = out or new_run_dir(spark, "tree-nodes")
+    if not path_exists(spark, f"{tree_path}/data"):
+        DeepForest(spark, tree_path).nodes().write.mode("overwrite").parquet(out)
+        return spark.read.parquet(out)
     nodes = spark.read.parquet(f"{tree_path}/data")
     inner = nodes.where("leftChild <> -1")
     links = inner.select(F.explode(F.array("leftChild", "rightChild")).alias("id"), F.col("id").alias("above"), F.lit(1).alias("steps"))
@@ -259,7 +267,6 @@ def tree_nodes(spark: SparkSession, tree_path: str, out: str | None = None) -> D
         "prediction",
         leaf.alias("is_leaf"),
     )
-    out = out or new_run_dir(spark, "tree-nodes")
     table.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -1,9 +1,10 @@
-"""Random forests of deep trees, kept as a table.
+"""Random forests of deep trees, and single trees on many rows, kept as a table.
 
 The nodes of a forest grow with the rows times the trees, far beyond what fits on Spark's
 driver.  Here no step holds the forest, or a whole tree of one on many rows: the rows are
 packed into blocks, each block draws its part of every tree's bootstrap sample, and a tree
 (or, on many rows, each branch of it) is grown in one task from the rows that reach it.
+A decision tree is grown the same way, from every row once and with all features tried.
 The branches are rows of a table, which is the model.  For predictions the table meets the
 blocks of the rows to be predicted, and the trees' votes are added up per row.
 
@@ -27,8 +28,8 @@ from gradeflow.session import new_run_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Different rows that a branch grown in one task may have.
-BRANCH_ROWS = 2_000_000
+#: Different rows that a branch grown in one task may have: one of many trees, or the only tree, whose branches are all there is to share out.
+BRANCH_ROWS, TREE_BRANCH_ROWS = 2_000_000, 100_000
 #: Different rows of a block.
 BLOCK_ROWS = 250_000
 #: Rows whose votes are added up together.
@@ -43,6 +44,7 @@ MOST_TASKS = 4000
 # Tree -1 holds the thresholds.
 FOREST = ("tree int, branch int, nodes long, depth int, left binary, feature binary, bin binary, class binary, cell binary, "
           "weight binary, cuts array<array<double>>, classes int")
+NODE = "node_id int, depth int, feature int, threshold double, prediction double, is_leaf boolean"
 BLOCK = "block long, bins binary, labels binary, counts binary"
 _ARROW = pa.schema([("tree", pa.int32()), ("branch", pa.int32()), ("nodes", pa.int64()), ("depth", pa.int32()),
                     *((name, pa.binary()) for name in ("left", "feature", "bin", "class", "cell", "weight")),
@@ -111,17 +113,23 @@ class Growth:
     classes: int
     width: int
     seed: int
+    #: Whether it is a single tree, grown from the rows as they are, in which every node chooses among all features.
+    alone: bool = False
 
     @property
     def tried(self) -> int:
-        return int(np.ceil(np.sqrt(self.width)))
+        return self.width if self.alone else int(np.ceil(np.sqrt(self.width)))
+
+    @property
+    def branch_rows(self) -> int:
+        return TREE_BRANCH_ROWS if self.alone else BRANCH_ROWS
 
     def samples(self, block: dict, tops: list[dict]) -> Iterator[tuple]:
         """A block's part of each tree's bootstrap sample: tree, leaf of its top, bins, labels and weights."""
         bins = np.frombuffer(block["bins"], np.int8).reshape(-1, self.width)
         labels, counts = np.frombuffer(block["labels"], np.int8), np.frombuffer(block["counts"], np.int64)
         for tree, top in enumerate(tops):
-            weights = np.random.default_rng([self.seed, tree, block["block"]]).poisson(counts)
+            weights = counts if self.alone else np.random.default_rng([self.seed, tree, block["block"]]).poisson(counts)
             drawn = np.flatnonzero(weights)
             held = bins[drawn]
             yield tree, leaves_reached(top["left"], top["feature"], top["bin"], held), held, labels[drawn], weights[drawn]
@@ -129,13 +137,13 @@ class Growth:
 
 def _grow_tops(blocks: DataFrame, growth: Growth, n_rows: int) -> list[dict]:
     """The upper nodes of each tree, until no leaf has more rows than a branch may have."""
-    one = {"left": np.array([-1], np.int32), "feature": np.zeros(1, np.int64), "bin": np.zeros(1, np.int64), "depth": np.zeros(1, np.int64)}
+    one = {"left": np.array([-1], np.int32), "feature": np.zeros(1, np.int64), "bin": np.zeros(1, np.int64), "class": np.zeros(1, np.int64), "depth": np.zeros(1, np.int64)}
     tops = [dict(one) for _ in range(growth.trees)]
-    large = {(tree, 0) for tree in range(growth.trees) if n_rows > BRANCH_ROWS and growth.max_depth}
+    large = {(tree, 0) for tree in range(growth.trees) if n_rows > growth.branch_rows and growth.max_depth}
     cells = (growth.tried, growth.n_bins, growth.classes + 1)
 
     def features(tree: int, leaf: int) -> np.ndarray:
-        return np.random.default_rng([growth.seed, tree, leaf, 1]).permutation(growth.width)[:growth.tried]
+        return np.arange(growth.width) if growth.alone else np.random.default_rng([growth.seed, tree, leaf, 1]).permutation(growth.width)[:growth.tried]
 
     while large:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,21 +169,21 @@ def _grow_tops(blocks: DataFrame, growth: Growth, n_rows: int) -> list[dict]:
             j = int(value.argmax())
             gain = value[j] / counts[j].sum() - (counts[j] ** 2).sum() / counts[j].sum() ** 2
             on_left = held[j, :cut[j] + 1, -1].sum()
-            found = (tree, leaf, int(features(tree, leaf)[j]), int(cut[j]), float(gain), int(on_left), int(held[j, :, -1].sum() - on_left))
-            return pa.Table.from_arrays([pa.array([v]) for v in found], ["tree", "leaf", "feature", "bin", "gain", "on_left", "on_right"])
+            found = (tree, leaf, int(features(tree, leaf)[j]), int(cut[j]), int(counts[j].argmax()), float(gain), int(on_left), int(held[j, :, -1].sum() - on_left))
+            return pa.Table.from_arrays([pa.array([v]) for v in found], ["tree", "leaf", "feature", "bin", "class", "gain", "on_left", "on_right"])
 
         counted = blocks.mapInArrow(count, "tree long, leaf long, held binary")
-        splits = counted.groupBy("tree", "leaf").applyInArrow(choose, "tree long, leaf long, feature long, bin long, gain double, on_left long, on_right long")
+        splits = counted.groupBy("tree", "leaf").applyInArrow(choose, "tree long, leaf long, feature long, bin long, class long, gain double, on_left long, on_right long")
         found, large = splits.collect(), set()  # a few per tree
         for s in found:
             if s["gain"] > 1e-12:
                 top, leaf = tops[s["tree"]], s["leaf"]
                 child, depth = len(top["left"]), top["depth"][leaf] + 1
                 top = {"left": np.append(top["left"], [-1, -1]).astype(np.int32), "depth": np.append(top["depth"], [depth, depth])} | {
-                    name: np.append(top[name], [0, 0]) for name in ("feature", "bin")}
-                top["left"][leaf], top["feature"][leaf], top["bin"][leaf] = child, s["feature"], s["bin"]
+                    name: np.append(top[name], [0, 0]) for name in ("feature", "bin", "class")}
+                top["left"][leaf], top["feature"][leaf], top["bin"][leaf], top["class"][leaf] = child, s["feature"], s["bin"], s["class"]
                 tops[s["tree"]] = top
-                large |= {(s["tree"], child + i) for i, n in enumerate((s["on_left"], s["on_right"])) if n > BRANCH_ROWS and depth < growth.max_depth}
+                large |= {(s["tree"], child + i) for i, n in enumerate((s["on_left"], s["on_right"])) if n > growth.branch_rows and depth < growth.max_depth}
     return tops
 
 
@@ -204,7 +212,7 @@ def _grower(growth: Growth, tops: list[dict]) -> Callable:
         above = int(tops[tree]["depth"][branch])
         random = np.random.default_rng([growth.seed, tree, branch, 2])
         nodes = grow_branch(whole("bins", np.int8).reshape(-1, growth.width), whole("labels", np.int8).astype(np.int64), whole("weights", np.int32).astype(float),
-                            growth.max_depth - above, growth.classes, growth.n_bins, growth.tried, random)
+                            growth.max_depth - above, growth.classes, growth.n_bins, None if growth.alone else growth.tried, random)
         left, counts = nodes["left"], nodes["counts"]
         depth, level = above, np.zeros(1, np.int64)
         while len(level := level[left[level] >= 0]):
@@ -220,10 +228,19 @@ def _grower(growth: Growth, tops: list[dict]) -> Callable:
 def fit_deep_forest(examples: DataFrame, num_trees: int, max_depth: int, max_bins: int, seed: int, classes: int) -> DeepForest:
     """Fit a forest on all ``label, features`` rows: Gini impurity, bootstrap samples as large as
     the rows, and the square root of the number of features tried per node."""
+    return _fit(examples, max_bins, lambda width: Growth(num_trees, max_depth, max_bins, classes, width, seed))
+
+
+def fit_table_tree(examples: DataFrame, max_depth: int, max_bins: int, classes: int) -> DeepForest:
+    """Fit a decision tree on all ``label, features`` rows by Gini impurity."""
+    return _fit(examples, max_bins, lambda width: Growth(1, max_depth, max_bins, classes, width, 0, alone=True))
+
+
+def _fit(examples: DataFrame, max_bins: int, growth_for: Callable[[int], Growth]) -> DeepForest:
     spark = examples.sparkSession
     width = examples.select(F.size("features")).first()[0]
     cuts = thresholds(examples, width, max_bins)
-    growth = Growth(num_trees, max_depth, max_bins, classes, width, seed)
+    growth = growth_for(width)
     blocks = _blocks(examples.select("label", F.expr(binned("features", cuts)).alias("bins")).groupBy("bins", "label").count())
     n_rows = blocks.agg(F.sum(F.length("labels"))).first()[0]
     tops = _grow_tops(blocks, growth, n_rows)
@@ -231,10 +248,10 @@ def fit_deep_forest(examples: DataFrame, num_trees: int, max_depth: int, max_bin
     drawn = blocks.mapInArrow(_spread(growth, tops), "tree int, branch int, block long, bins binary, labels binary, weights binary")
     path = new_run_dir(spark, "forest")
     drawn.repartition(tasks, "tree", "branch").groupBy("tree", "branch").applyInArrow(_grower(growth, tops), FOREST).write.parquet(path)
-    above = [(-1, -1, 0, 0, *[None] * 6, cuts, classes)]
+    above = [(-1, -1, 0, 0, *[None] * 6, cuts, growth.classes)]
     for tree, top in enumerate(tops):
-        held = top["left"], top["feature"].astype(np.int16), top["bin"].astype(np.int8)
-        above.append((tree, -1, int((top["left"] >= 0).sum()), 0, *(bytearray(part.tobytes()) for part in held), *[None] * 5))
+        held = top["left"], top["feature"].astype(np.int16), top["bin"].astype(np.int8), top["class"].astype(np.int8)
+        above.append((tree, -1, int((top["left"] >= 0).sum()), 0, *(bytearray(part.tobytes()) for part in held), *[None] * 4))
     spark.createDataFrame(above, FOREST).coalesce(1).write.mode("append").parquet(path)
     return DeepForest(spark, path)
 
@@ -258,6 +275,18 @@ class DeepForest:
         return self.table.where("tree >= 0").groupBy(F.col("tree").alias("tree_id")).agg(
             nodes.cast("int").alias("nodes"), F.max("depth").alias("depth"), ((nodes + 1) / 2).cast("int").alias("leaves"))
 
+    def nodes(self) -> DataFrame:
+        """The nodes of the first tree, its root being node 0 of depth 0."""
+        branches = self.table.where("tree = 0")
+        top = branches.where("branch = -1").first()
+        left = np.frombuffer(top["left"], np.int32)
+        # A branch's root takes the place of the leaf above; its other nodes are numbered after those of the branches before it.
+        depth, places, after = _depths(left), {-1: (0, 0, 0)}, len(left)
+        for row in branches.where("branch >= 0").select("branch", "nodes").orderBy("branch").collect():  # one row for thousands of examples
+            places[row["branch"]] = row["branch"], after - 1, int(depth[row["branch"]])
+            after += row["nodes"] - 1
+        return branches.mapInArrow(_lister(places, self.cuts), NODE)
+
     def predict(self, df: DataFrame, prediction_col: str, features_col: str, shares: bool = False) -> DataFrame:
         """Add the class that most trees vote for or, with ``shares``, the one with the largest
         average share in the leaves reached; ties go to the smallest.
@@ -285,6 +314,33 @@ class DeepForest:
         return spark.read.schema("bins array<tinyint>, prediction double").parquet(path)
 
 
+def _depths(left: np.ndarray) -> np.ndarray:
+    """Levels between each node and the root."""
+    depth, level = np.zeros(len(left), np.int32), np.zeros(1, np.int64)
+    while len(level := level[left[level] >= 0]):
+        below = np.concatenate([left[level], left[level] + 1])
+        depth[below] = np.tile(depth[level] + 1, 2)
+        level = below
+    return depth
+
+
+def _lister(places: dict[int, tuple[int, int, int]], cuts: list[list[float]]) -> Callable:
+    """Lists nodes.  ``places``: for each branch the number of its root, what is added to those of its other nodes, and the root's depth."""
+    def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in _records(batches):
+            left, feature, cut, predicted = (np.frombuffer(record[name], kind) for name, kind in (("left", np.int32), ("feature", np.int16), ("bin", np.int8), ("class", np.int8)))
+            root, before, above = places[record["branch"]]
+            number = np.arange(len(left), dtype=np.int32) + before
+            number[0] = root
+            leaf = left < 0
+            limits = np.array([c + [0.0] * (max(map(len, cuts)) + 1 - len(c)) for c in cuts])[feature, cut]
+            kept = ~leaf if record["branch"] < 0 else np.ones(len(left), bool)  # the top's leaves are the branches' roots
+            columns = (number, _depths(left) + np.int32(above), pa.array(feature.astype(np.int32), mask=leaf), pa.array(limits, mask=leaf), predicted.astype(float), leaf)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in NODE.split(", ")]).filter(pa.array(kept))
+
+    return nodes_of
+
+
 def _voter(width: int, classes: int, shares: bool, slice_rows: int) -> Callable:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = None

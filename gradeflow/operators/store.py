@@ -77,7 +77,7 @@ def _is_table(spark: SparkSession, path: str) -> bool:
 def load_model(spark: SparkSession, kind: str, path: str):
     if kind == NAIVE_BAYES:
         return NaiveBayesModel.load(spark, path)
-    if kind == RANDOM_FOREST and _is_table(spark, path):
+    if kind in (DECISION_TREE, RANDOM_FOREST) and _is_table(spark, path):
         return DeepForest(spark, path)
     return _ML_CLASSES[kind].load(path)
 
@@ -100,11 +100,11 @@ def describe_model(kind: str, model) -> tuple:
         return model.num_features, model.num_classes, None, None
     if kind == LOGISTIC_REGRESSION:
         return model.numFeatures, model.numClasses, None, None
-    if kind == DECISION_TREE:
-        return model.numFeatures, model.numClasses, 1, model.depth
     if isinstance(model, DeepForest):
         trees = model.trees().agg(F.count("tree_id").alias("n"), F.max("depth").alias("depth")).first()
         return model.numFeatures, model.numClasses, trees["n"], trees["depth"]
+    if kind == DECISION_TREE:
+        return model.numFeatures, model.numClasses, 1, model.depth
     return model.numFeatures, model.numClasses, model.getNumTrees, max(t.depth for t in model.trees)
 
 

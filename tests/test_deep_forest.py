@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gradeflow.operators import classifiers as clf
 from gradeflow.operators import deep_forest
 from gradeflow.operators.deep_forest import DeepForest
-from gradeflow.operators.store import RANDOM_FOREST, copy_model, describe_model_store
+from gradeflow.operators.store import DECISION_TREE, RANDOM_FOREST, copy_model, describe_model_store
 from gradeflow.plans.modeling import fit_model_set, load_for_prediction, predict_kind, score_with
 from tests.test_deep_trees import samples
 
@@ -65,3 +65,25 @@ def test_stored_forest_predicts_as_before_and_replaces_other_kinds(spark, monkey
         assert both.where("after = prediction_random_forest").count() == 500
         described = describe_model_store(spark, f"{scratch}/{root}").first()
         assert (described["num_features"], described["num_classes"], described["num_trees"]) == (4, 10, 6)
+
+
+def test_tree_kept_as_a_table_equals_the_one_that_is_grown_whole(spark, monkeypatch, scratch):
+    rows = samples(spark)
+    whole = clf.fit_decision_tree(rows)
+    monkeypatch.setattr(clf, "HELD_TREE_ROWS", 0)
+    monkeypatch.setattr(deep_forest, "TREE_BRANCH_ROWS", 200)
+    fitted = fit_model_set(rows, width=4, kinds=(DECISION_TREE,))
+    fitted.write_store(spark, scratch)
+    tree = load_for_prediction(spark, DECISION_TREE, scratch)
+    assert isinstance(fitted[DECISION_TREE], DeepForest) and isinstance(tree, DeepForest)
+    scored = clf.predict_ml(whole, predict_kind(spark, DECISION_TREE, tree, rows, "stored"), "whole").persist()
+    assert scored.count() == 1500
+    assert hits(scored, "stored") == hits(scored, "whole")
+    described = describe_model_store(spark, scratch).first()
+    nodes = clf.tree_nodes(spark, f"{scratch}/dtModel").collect()
+    assert sorted(r["node_id"] for r in nodes) == list(range(len(nodes)))
+    assert abs(len(nodes) - whole.numNodes) <= 0.02 * whole.numNodes
+    assert (described["num_trees"], described["max_depth"]) == (1, max(r["depth"] for r in nodes))
+    assert len(nodes) == 2 * sum(not r["is_leaf"] for r in nodes) + 1
+    assert [(r["depth"], r["is_leaf"]) for r in nodes if r["node_id"] == 0] == [(0, False)]
+    assert all((r["feature"] is None) == (r["threshold"] is None) == r["is_leaf"] for r in nodes)

@@ -8,7 +8,7 @@ from gradeflow.operators import classifiers as clf
 from gradeflow.operators import deep_forest
 from gradeflow.operators.deep_forest import DeepForest
 from gradeflow.operators.store import DECISION_TREE, RANDOM_FOREST, copy_model, describe_model_store
-from gradeflow.plans.modeling import fit_model_set, load_for_prediction, predict_kind, score_with
+from gradeflow.plans.modeling import fit_model_set, held_set, load_for_prediction, predict_kind, score_with
 from tests.test_deep_trees import samples
 
 
@@ -87,3 +87,13 @@ def test_tree_kept_as_a_table_equals_the_one_that_is_grown_whole(spark, monkeypa
     assert len(nodes) == 2 * sum(not r["is_leaf"] for r in nodes) + 1
     assert [(r["depth"], r["is_leaf"]) for r in nodes if r["node_id"] == 0] == [(0, False)]
     assert all((r["feature"] is None) == (r["threshold"] is None) == r["is_leaf"] for r in nodes)
+
+
+def test_models_kept_as_tables_are_fitted_once_for_requests_in_any_order(spark):
+    rows, sets = samples(spark, 200), {}
+    fitted = fit_model_set(rows, width=4, kinds=(RANDOM_FOREST,), num_trees=2)
+    held_set(sets, ("master",), 4).models.update(fitted.models)
+    held_set(sets, ("drop",), 4).models[DECISION_TREE] = clf.fit_decision_tree(rows)  # small, so the driver holds it
+    assert held_set(sets, ("master",), 4)[RANDOM_FOREST] is fitted[RANDOM_FOREST]
+    held_set(sets, ("other",), 4)
+    assert sorted(sets) == [("master",), ("other",)]

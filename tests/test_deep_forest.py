@@ -97,3 +97,13 @@ def test_models_kept_as_tables_are_fitted_once_for_requests_in_any_order(spark):
     assert held_set(sets, ("master",), 4)[RANDOM_FOREST] is fitted[RANDOM_FOREST]
     held_set(sets, ("other",), 4)
     assert sorted(sets) == [("master",), ("other",)]
+
+
+def test_all_rows_vote_in_as_few_blocks_as_hold_them(spark, monkeypatch):
+    rows = samples(spark, 300)
+    forest = clf.fit_random_forest(rows, num_trees=3)
+    packed = []
+    blocks = deep_forest._blocks
+    monkeypatch.setattr(deep_forest, "_blocks", lambda some: packed.append(blocks(some)) or packed[-1])
+    assert clf.predict_by_vote(forest, rows.repartition(7)).where("prediction is not null").count() == 300
+    assert packed[0].count() == 1
